@@ -74,3 +74,37 @@ def checkpoint(df):
     """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Python UDFs that call package functions are unpickled in the workers,
+    which therefore need the package; it is zipped into the shared folder
+    and added with ``addPyFile``, the standard way to ship code to executors.
+    """
+    import hashlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_cartwheel_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    files = sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(pkg) for f in fs if f.endswith(".py")
+    )
+    digest = hashlib.sha1()
+    for f in files:
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    target_dir = f"{work_root(spark)}/pyfiles".replace("file:", "")
+    os.makedirs(target_dir, exist_ok=True)
+    target = f"{target_dir}/cartwheel-{digest.hexdigest()[:12]}.zip"
+    if not os.path.exists(target):
+        tmp = f"{target}.{uuid.uuid4().hex}"
+        with zipfile.ZipFile(tmp, "w") as z:
+            for f in files:
+                z.write(f, os.path.relpath(f, os.path.dirname(pkg)))
+        os.replace(tmp, target)
+    sc.addPyFile(target)
+    sc._cartwheel_shipped = True
