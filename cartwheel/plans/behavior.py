@@ -392,7 +392,7 @@ def ranking_areas(scored: DataFrame, score: str = "score", label: str = "label")
     return pts.agg(
         F.when(
             (F.first("P") > 0) & (F.first("N") > 0),
-            F.sum(F.col("pos") * (F.col("fp") - F.col("neg") + F.col("neg") / 2.0)) / (F.first("P") * F.first("N")),
+            F.sum(F.col("pos") * (F.col("N") - F.col("fp") + F.col("neg") / 2.0)) / (F.first("P") * F.first("N")),
         ).alias("area_under_roc"),
         F.when(
             (F.first("P") > 0) & (F.first("N") > 0),
