@@ -94,9 +94,15 @@ def stream_linear_regression(
 ) -> DataFrame:
     """Update linear weights by gradient steps on each batch, from zero, and predict the batch's rows.
 
-    Each step is the mean squared-error gradient over the batch, with step
-    size step / sqrt(iteration); predictions use the weights after the batch.
+    Each step is the mean squared-error gradient over the batch,
+    (X^T X w - X^T y) / n, with step size step / sqrt(iteration).  One
+    distributed pass per batch sums the Gram matrix of [x | y]; the steps
+    then run on that (d + 1) x (d + 1) matrix.  Predictions use the weights
+    after the batch.
     """
+    from cartwheel.plans.stats import gram
+
+    ship_package(spark)
     base = output_dir(spark, "stream_linear_regression")
     state, preds = f"{base}/state", f"{base}/predictions"
     stream = table_stream(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
@@ -115,14 +121,11 @@ def stream_linear_regression(
                 rows.unpersist()
                 return
             w = np.zeros(d)
-        n = rows.count()
+        d = len(w)
+        g, _, n = gram(rows.select(F.concat("x", F.array("target")).alias("embedding")), d + 1)
+        xtx, xty = g[:d, :d], g[:d, d]
         for i in range(1, iterations + 1):
-            wl = F.array(*[F.lit(float(v)) for v in w])
-            err = F.aggregate(F.zip_with("x", wl, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v) - F.col("target")
-            g = rows.select(F.transform("x", lambda v: v * err).alias("g")).agg(
-                F.array(*[F.sum(F.col("g")[j]) for j in range(len(w))]).alias("g")
-            ).first()["g"]
-            w = w - (step / math.sqrt(i)) * np.asarray(g, dtype=float) / max(n, 1)
+            w = w - (step / math.sqrt(i)) * (xtx @ w - xty) / max(n, 1)
         write_batch(spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "position int, weight double"), state, batch_id)
         wl = F.array(*[F.lit(float(v)) for v in w])
         pred = rows.select(

@@ -88,3 +88,25 @@ def test_ingest_stream_exactly_once_across_restart(spark, tmp_path):
     assert got.count() == valid.count() == 3
     assert got.select("event_day").distinct().count() == 3
     assert spark.read.parquet(quarantine).count() == bad.count() == 3
+
+
+def test_stream_linear_regression_matches_numpy(spark, sf0001):
+    import math
+
+    import duckdb
+    import numpy as np
+
+    from cartwheel.streaming.learners import stream_linear_regression
+
+    got = {r.vec_id: r.prediction for r in stream_linear_regression(spark, sf0001, iterations=20).collect()}
+    rows = duckdb.sql(
+        f"SELECT vec_id, embedding, label FROM '{sf0001}/embeddings.parquet' WHERE embedding IS NOT NULL AND label IS NOT NULL"
+    ).fetchall()
+    x = np.array([[0.0 if v is None else v for v in e] for _, e, _ in rows])
+    y = np.array([float(lab) for *_, lab in rows])
+    w = np.zeros(x.shape[1])
+    for i in range(1, 21):
+        w = w - (0.1 / math.sqrt(i)) * x.T @ (x @ w - y) / len(y)
+    want = x @ w
+    assert len(got) == len(rows)
+    assert max(abs(got[r[0]] - want[k]) for k, r in enumerate(rows)) < 1e-9
