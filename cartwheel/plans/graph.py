@@ -113,12 +113,13 @@ def _fingerprint(df: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def components_of(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components_of(edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id of its undirected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its smallest vertex in
-    O(log^2 n) rounds; each round is two aggregates and two joins.
+    O(log^2 n) rounds; each round is two aggregates and two joins, written
+    once.  The rounds go on until the edges no longer change.
     """
     verts = vertices_of(edges)
     start = checkpoint(_undirected(edges))
@@ -140,18 +141,10 @@ def components_of(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         out = members.join(m, "u").select("x", F.col("m").alias("y")).where(F.col("x") != F.col("y"))
         return out.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
-    seen = {"fp": _fingerprint(start)}
-
-    def step(e: DataFrame, _i: int) -> DataFrame:
-        return small_star(checkpoint(large_star(e)))
-
-    def done(_old: DataFrame, new: DataFrame) -> bool:
-        fp = _fingerprint(new)
-        same = fp == seen["fp"]
-        seen["fp"] = fp
-        return same
-
-    stars, _ = iterate(start, step, max_rounds, done, fail_if_not_done=True)
+    stars, before, now = start, None, _fingerprint(start)
+    while now != before:
+        stars = checkpoint(small_star(large_star(stars)))
+        before, now = now, _fingerprint(stars)
     label = stars.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
     return verts.join(label, "id", "left").select("id", F.coalesce(F.least("component", "id"), F.col("id")).alias("component"))
 

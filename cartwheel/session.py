@@ -8,9 +8,12 @@ to the folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -76,35 +79,32 @@ def checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file through Hadoop's file API, so ``path`` may be in any store Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 
-    Python UDFs that call package functions are unpickled in the workers,
-    which therefore need the package; it is zipped into the shared folder
+    Python functions that call package code are unpickled in the workers,
+    which therefore need the package; its zip is written to the shared folder
     and added with ``addPyFile``, the standard way to ship code to executors.
     """
-    import hashlib
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_cartwheel_shipped", False):
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    files = sorted(
-        os.path.join(d, f) for d, _, fs in os.walk(pkg) for f in fs if f.endswith(".py")
-    )
-    digest = hashlib.sha1()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    target_dir = f"{work_root(spark)}/pyfiles".replace("file:", "")
-    os.makedirs(target_dir, exist_ok=True)
-    target = f"{target_dir}/cartwheel-{digest.hexdigest()[:12]}.zip"
-    if not os.path.exists(target):
-        tmp = f"{target}.{uuid.uuid4().hex}"
-        with zipfile.ZipFile(tmp, "w") as z:
-            for f in files:
-                z.write(f, os.path.relpath(f, os.path.dirname(pkg)))
-        os.replace(tmp, target)
+    package = Path(__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(package.rglob("*.py")):
+            z.write(f, f.relative_to(package.parent))
+    target = f"{work_root(spark)}/pyfiles/{uuid.uuid4().hex}/cartwheel.zip"
+    write_bytes(spark, target, packed.getvalue())
     sc.addPyFile(target)
     sc._cartwheel_shipped = True
