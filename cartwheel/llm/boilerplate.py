@@ -34,8 +34,10 @@ def shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     )
     margin = max(1.0, 4 * _ERROR * min_sites)
     near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin)
+    # a line and site meet once here, so a line found everywhere brings no more rows than there are sites
     exact = (
-        lines.join(near.select("key", "owner"), "key")
+        lines.select("key", "source").distinct()
+        .join(near.select("key", "owner"), "key")
         .groupBy("key", "owner")
         .agg(F.countDistinct("source").alias("sites"))
         .where(F.col("sites") >= min_sites)
