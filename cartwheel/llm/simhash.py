@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
 
     marked = checkpoint(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), simhash(F.col("text").cast("string")).alias("fingerprint")))
     prints = checkpoint(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = components_of(link_fingerprints(prints.where("node is not null"), radius))
+    groups = components_of(checkpoint(link_fingerprints(prints.where("node is not null"), radius)))
     labels = prints.join(groups, F.col("node") == F.col("id"), "left").select(
         F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id")
     )
