@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -39,22 +40,26 @@ class BytePairs:
         self.tokens = np.empty(max(self.ranks.values()) + 1, dtype=object)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self._words: dict[str, bytes] = {}
+        self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of tokens that joins to a token, as one sorted number each, and that token."""
         pairs = {
             (self.ranks[token[:i]] << 32) | self.ranks[token[i:]]: rank
             for token, rank in self.ranks.items()
             for i in range(1, len(token))
             if token[:i] in self.ranks and token[i:] in self.ranks
         }
-        self._pairs = np.array(sorted(pairs), dtype=np.int64)
-        self._merged = np.array([pairs[p] for p in self._pairs.tolist()], dtype=np.int64)
-        self._words: dict[str, bytes] = {}
-        self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        known = np.array(sorted(pairs), dtype=np.int64)
+        return known, np.array([pairs[p] for p in known.tolist()], dtype=np.int64)
 
     def _keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         """Leaves of the pairs (left, right) at position ``at``: rank and position in one number."""
-        pair = (left << 32) | right
-        i = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-        return np.where((left >= 0) & (right >= 0) & (self._pairs[i] == pair), self._merged[i] * width + at, _NONE)
+        pair, (known, merged) = (left << 32) | right, self._pairs
+        i = np.minimum(np.searchsorted(known, pair), len(known) - 1)
+        return np.where((left >= 0) & (right >= 0) & (known[i] == pair), merged[i] * width + at, _NONE)
 
     def _merge(self, texts: Sequence[bytes], width: int) -> Iterator[bytes]:
         """Encode texts of at most ``width`` bytes each; ``width`` is a power of two."""
@@ -108,7 +113,7 @@ class BytePairs:
                 names, raw = zip(*some[a : a + step])
                 self._words.update(zip(names, self._merge(raw, width)))
 
-    def encode_pieces(self, pieces: list[str], limit: int = 500_000) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str], limit: int = 300_000) -> list[bytes]:
         """Encode pieces of text; about ``limit`` words are remembered from call to call."""
         split = [_SPLIT.findall(p) for p in pieces]
         every = set().union(*split)
@@ -124,6 +129,17 @@ class BytePairs:
             yield b"".join(self.tokens[np.frombuffer(ids or b"", dtype="<u4")].tolist())
 
 
+@lru_cache(maxsize=1)
+def _encoder(content: bytes) -> PieceEncoder:
+    """One encoder per worker process: what it has learnt serves the tasks that follow."""
+    return PieceEncoder(BytePairs(content).encode_pieces)
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(content: bytes) -> BytePairs:
+    return BytePairs(content)
+
+
 def _column(spark: SparkSession, docs: DataFrame, source: str, out: str, convert) -> DataFrame:
     """Add column ``out``, made from batches of ``source`` by the function that ``convert`` returns once per task."""
 
@@ -149,7 +165,7 @@ def encode(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     ship_package(spark)
     content = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return _column(spark, texts, "text", "ids", lambda: PieceEncoder(BytePairs(content.value).encode_pieces)).drop("text")
+    return _column(spark, texts, "text", "ids", lambda: _encoder(content.value)).drop("text")
 
 
 def decode(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
@@ -157,7 +173,7 @@ def decode(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
     spark = encoded.sparkSession
     ship_package(spark)
     content = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
-    return _column(spark, encoded, "ids", "decoded", lambda: BytePairs(content.value).decode)
+    return _column(spark, encoded, "ids", "decoded", lambda: _vocabulary(content.value).decode)
 
 
 def round_trip(docs: DataFrame, rank_file: str | Path) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Byte-level tokenizers split a text by a pattern that never joins what stands
 before and after the end of a word.  White space and the word behind it can
-therefore be encoded on their own, and most of a text consists of few of them.
+therefore be encoded on their own, as can the punctuation that follows, and
+most of a text consists of few such pieces.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pathlib import Path
 
 #: Characters with Unicode's White_Space property.
 SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: White space with a run of letters and digits, or with other characters and the letters and digits behind them, as in "'ll".
+_PIECE = re.compile(rf"[{SPACE}]*(?:[^\W_]+|[^{SPACE}]_*(?:[^\w{SPACE}]_*)*[^\W_]*)|[{SPACE}]+")
 
 
 class PieceEncoder:
@@ -23,7 +25,7 @@ class PieceEncoder:
     At most about ``limit`` pieces are remembered; then the memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[bytes]:

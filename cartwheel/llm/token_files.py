@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Collection, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -58,7 +59,9 @@ def unpack(data: bytes, wanted: Collection | None = None) -> Iterator[tuple[int
         before += int(size) // width
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> tuple[PieceEncoder, int]:
+    """An encoder and the bytes that an id takes; kept by the worker process for the tasks that follow."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
