@@ -30,6 +30,6 @@ def parse_access_log(line: Column) -> list[Column]:
         elif name == "status":
             c = c.cast("int")
         elif name == "bytes":
-            c = F.when(c != "-", c).cast("bigint")
+            c = F.when(c != "-", c).try_cast("bigint")
         cols.append(c.alias(name))
     return cols

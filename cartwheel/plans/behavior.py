@@ -13,6 +13,7 @@ tables; the tests compare each job with its statement.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,51 +88,39 @@ def ingest_user_actions(
     data_dir: str,
     table: str | None = None,
     database: str = "cartwheel",
-    location: str | None = None,
     report: dict | None = None,
 ) -> DataFrame:
-    """Append the valid rows of a log to a catalog table partitioned by event day.
-
-    The table is created if it does not exist, at a fixed location (by
-    default under the shared work folder), so it outlives a session whose
-    catalog is not persistent.  A dynamic partition overwrite replaces
-    exactly the days this input writes: running the job again on the same
-    input leaves the same content.  Invalid rows go unchanged to a
-    quarantine table, one partition per source folder.
-    """
-    import hashlib
-
-    from cartwheel.session import work_root
+    """Add the valid rows of one feed to a managed catalog table partitioned by feed and event day.
 
+    A feed is a source folder.  Running the job again replaces what that feed
+    wrote before and leaves all other feeds alone, also where they share a
+    day.  Invalid rows go unchanged to a quarantine table.  Without a name the
+    table belongs to this application, as its catalog may end with it.
+    """
     use_utc(spark)
-    source = data_dir.rstrip("/")
-    table = table or "user_actions_by_day_" + hashlib.sha1(source.encode()).hexdigest()[:10]
-    location = location or f"{work_root(spark)}/warehouse/{database}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    feed = data_dir.rstrip("/")
+    table = table or "user_actions_" + hashlib.sha1(f"{spark.sparkContext.applicationId} {feed}".encode()).hexdigest()[:12]
     target = f"{database}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {target} (
             user_id BIGINT, item_id BIGINT, behavior_type INT, user_geohash STRING, item_category BIGINT,
-            event_hour TIMESTAMP, received_at TIMESTAMP, event_day DATE)
-        USING parquet PARTITIONED BY (event_day) LOCATION '{location}/{table}'"""
+            event_hour TIMESTAMP, received_at TIMESTAMP, feed STRING, event_day DATE)
+        USING parquet PARTITIONED BY (feed, event_day)"""
     )
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {target}_quarantine (
             user_id BIGINT, item_id BIGINT, behavior_type INT, user_geohash STRING, item_category BIGINT,
-            time STRING, received_at TIMESTAMP, source STRING)
-        USING parquet PARTITIONED BY (source) LOCATION '{location}/{table}_quarantine'"""
+            time STRING, received_at TIMESTAMP, feed STRING)
+        USING parquet PARTITIONED BY (feed)"""
     )
     valid, quarantine = validate_actions(read_table(spark, data_dir, "user_actions"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    valid.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
-    quarantine.withColumn("source", F.lit(source)).select(*spark.table(f"{target}_quarantine").columns).write.insertInto(
-        f"{target}_quarantine", overwrite=True
-    )
-    # register days that earlier sessions wrote at this location
-    spark.catalog.recoverPartitions(target)
-    spark.catalog.recoverPartitions(f"{target}_quarantine")
+    name = feed.replace("\\", "\\\\").replace("'", "\\'")
+    for rows, into, days in ((valid, target, ", event_day"), (quarantine, f"{target}_quarantine", "")):
+        columns = [c for c in spark.table(into).columns if c != "feed"]
+        spark.sql(f"INSERT OVERWRITE TABLE {into} PARTITION (feed = '{name}'{days}) SELECT * FROM {{rows}}", rows=rows.select(*columns))
     if report is not None:
-        report["quarantined"] = spark.table(f"{target}_quarantine").where(F.col("source") == source).count()
+        report["quarantined"] = spark.table(f"{target}_quarantine").where(F.col("feed") == feed).count()
     return spark.table(target).select(*VALID_COLUMNS)
 
 
@@ -381,7 +370,7 @@ def ranking_areas(scored: DataFrame, score: str = "score", label: str = "label")
     lagw = Window.orderBy(F.col("s").desc())
     pts = cum.select(
         "*",
-        (F.col("tp") / F.col("P")).alias("recall"),
+        F.try_divide("tp", "P").alias("recall"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
     )
     pts = pts.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.behavior import BUY, CART, FAVOURITE, VALID_COLUMNS, VIEW, with_validity
 from cartwheel.session import output_dir, use_utc
-from cartwheel.streaming.runner import latest_snapshot, read_batches, run_to_end, start, table_stream, write_batch
+from cartwheel.streaming.runner import partials_writer, read_batches, run_to_end, start, sum_partials, table_stream
 
 
 def ingest_stream(raw: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = True):
@@ -45,34 +45,34 @@ def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table").select(*VALID_COLUMNS)
 
 
-def hourly_action_counts(valid: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Running counts per (event hour, category) with a lateness bound for the state store."""
+def hourly_action_counts(valid: DataFrame) -> DataFrame:
+    """Counts of each action per (event hour, category)."""
     def n(code: int):
         return F.count_if(F.col("behavior_type") == code).cast("bigint")
 
-    return (
-        valid.withWatermark("event_hour", lateness)
-        .groupBy("event_hour", "item_category")
-        .agg(n(VIEW).alias("n_view"), n(FAVOURITE).alias("n_fav"), n(CART).alias("n_cart"), n(BUY).alias("n_buy"))
+    return valid.groupBy("event_hour", "item_category").agg(
+        n(VIEW).alias("n_view"), n(FAVOURITE).alias("n_fav"), n(CART).alias("n_cart"), n(BUY).alias("n_buy")
     )
 
 
-def stream_hourly_action_counts(spark: SparkSession, data_dir: str, lateness: str = "3 days") -> DataFrame:
-    """Counts of each action per category and event hour; rows up to ``lateness`` late all count."""
+def stream_hourly_action_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Counts of each action per category and event hour; a row counts however late it arrives.
+
+    Each batch writes its own counts and the answer sums them.  Called again
+    with the same ``out`` and ``checkpoint``, the stream goes on where it stopped.
+    """
     use_utc(spark)
     base = output_dir(spark, "stream_hourly_action_counts")
-    flagged = with_validity(table_stream(spark, data_dir, "user_actions"))
-    counts = hourly_action_counts(flagged.where("_valid").select(*VALID_COLUMNS), lateness)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/snapshots", batch_id)
-
-    run_to_end(start(counts, write, f"{base}/checkpoint", output_mode="update"))
-    snaps = read_batches(
-        spark, f"{base}/snapshots",
-        "event_hour timestamp, item_category bigint, n_view bigint, n_fav bigint, n_cart bigint, n_buy bigint",
+    out, checkpoint = out or f"{base}/counts", checkpoint or f"{base}/checkpoint"
+    flagged = with_validity(table_stream(spark, data_dir, "user_actions", max_files))
+    valid = flagged.where("_valid").select(*VALID_COLUMNS)
+    run_to_end(start(valid, partials_writer(out, lambda batch, _: hourly_action_counts(batch)), checkpoint))
+    parts = read_batches(
+        spark, out, "event_hour timestamp, item_category bigint, n_view bigint, n_fav bigint, n_cart bigint, n_buy bigint"
     )
-    return latest_snapshot(snaps, ["event_hour", "item_category"])
+    return sum_partials(parts, ["event_hour", "item_category"], ["n_view", "n_fav", "n_cart", "n_buy"])
 
 
 def _hourly_sql() -> str:

@@ -26,11 +26,15 @@ from cartwheel.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream a table's Parquet files from ``data_dir`` (new files are picked up as they appear)."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of one table, which may be a single file or a folder of part files.
+
+    The path is a pattern that matches only the table itself, since a stream
+    reads a folder or a pattern but no plain file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = 1) -> DataFrame:
@@ -76,14 +80,12 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
     """All batch folders written so far (empty frame of ``schema`` when none)."""
-    import os
-
-    local = out.replace("file:", "")
-    if out.startswith("file:") or out.startswith("/"):
-        if not os.path.isdir(local) or not any(n.startswith("batch_id=") for n in os.listdir(local)):
-            if schema is None:
-                raise FileNotFoundError(out)
-            return spark.createDataFrame([], schema + ", batch_id int")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/batch_id=*")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.globStatus(pattern):
+        if schema is None:
+            raise FileNotFoundError(out)
+        return spark.createDataFrame([], schema + ", batch_id int")
     return spark.read.parquet(out)
 
 
