@@ -113,7 +113,7 @@ class BytePairs:
                 names, raw = zip(*some[a : a + step])
                 self._words.update(zip(names, self._merge(raw, width)))
 
-    def encode_pieces(self, pieces: list[str], limit: int = 300_000) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str], limit: int = 150_000) -> list[bytes]:
         """Encode pieces of text; about ``limit`` words are remembered from call to call."""
         split = [_SPLIT.findall(p) for p in pieces]
         every = set().union(*split)
@@ -132,7 +132,7 @@ class BytePairs:
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> PieceEncoder:
     """One encoder per worker process: what it has learnt serves the tasks that follow."""
-    return PieceEncoder(BytePairs(content).encode_pieces)
+    return PieceEncoder(BytePairs(content).encode_pieces, limit=250_000)
 
 
 @lru_cache(maxsize=1)

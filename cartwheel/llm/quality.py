@@ -95,7 +95,7 @@ class SubwordClassifier:
 class Scorer:
     """Scores texts with a fitted model; what a word adds is worked out once and remembered for about ``limit`` words."""
 
-    def __init__(self, model: SubwordClassifier, limit: int = 1_000_000):
+    def __init__(self, model: SubwordClassifier, limit: int = 250_000):
         self._model, self._limit, self._known = model, limit, {}
         self._weights, self._bias = model.weights()
 
@@ -104,7 +104,7 @@ class Scorer:
         for text in texts:
             group.append(words_of(text))
             size += len(group[-1])
-            if size > 1 << 18:
+            if size > 1 << 16:
                 yield from self._together(group)
                 group, size = [], 0
         yield from self._together(group)
