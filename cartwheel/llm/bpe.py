@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -40,7 +40,6 @@ class BytePairs:
         self.tokens = np.empty(max(self.ranks.values()) + 1, dtype=object)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self._words: dict[str, bytes] = {}
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
 
     @cached_property
@@ -98,55 +97,51 @@ class BytePairs:
         ends = (4 * np.cumsum(live.sum(axis=1))).tolist()
         return (flat[a:b] for a, b in zip([0, *ends], ends))
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words as little-endian 32-bit numbers."""
-        sized = defaultdict(list)
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word as little-endian 32-bit numbers."""
+        found, sized = {}, defaultdict(list)
         for word in words:
             raw = word.encode()
             if raw in self.ranks:
-                self._words[word] = self.ranks[raw].to_bytes(4, "little")
+                found[word] = self.ranks[raw].to_bytes(4, "little")
             else:
                 sized[1 << (len(raw) - 1).bit_length()].append((word, raw))
         for width, some in sized.items():
             step = max(1, (1 << 20) // width)
             for a in range(0, len(some), step):
                 names, raw = zip(*some[a : a + step])
-                self._words.update(zip(names, self._merge(raw, width)))
+                found.update(zip(names, self._merge(raw, width)))
+        return found
 
-    def encode_pieces(self, pieces: list[str], limit: int = 150_000) -> list[bytes]:
-        """Encode pieces of text; about ``limit`` words are remembered from call to call."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces of text, each word among them once."""
         split = [_SPLIT.findall(p) for p in pieces]
-        every = set().union(*split)
-        new = every.difference(self._words)
-        if len(self._words) + len(new) > limit:
-            self._words.clear()
-            new = every
-        self._learn(new)
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
-
-    def decode(self, encoded: list[bytes | None]) -> Iterator[bytes]:
+        found = self.encode_words(set().union(*split))
+        return [b"".join(map(found.__getitem__, words)) for words in split]
+
+    def decode(self, encoded: Iterable[bytes | None]) -> Iterator[bytes]:
         for ids in encoded:
             yield b"".join(self.tokens[np.frombuffer(ids or b"", dtype="<u4")].tolist())
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> PieceEncoder:
-    """One encoder per worker process: what it has learnt serves the tasks that follow."""
-    return PieceEncoder(BytePairs(content).encode_pieces, limit=250_000)
+def _vocabulary(content: bytes) -> BytePairs:
+    return BytePairs(content)
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(content: bytes) -> BytePairs:
-    return BytePairs(content)
+def _encoder(content: bytes) -> PieceEncoder:
+    """One encoder per worker process: what it has learnt serves the tasks that follow."""
+    return PieceEncoder(_vocabulary(content).encode_pieces, limit=250_000)
 
 
 def _column(spark: SparkSession, docs: DataFrame, source: str, out: str, convert) -> DataFrame:
-    """Add column ``out``, made from batches of ``source`` by the function that ``convert`` returns once per task."""
+    """Add column ``out``, made from ``source`` value by value by the function that ``convert`` returns once per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made_from = convert()
         for batch in batches:
-            made = pa.array(list(made_from(batch[source].to_pylist())), pa.binary())
+            made = pa.array(list(made_from(value.as_py() for value in batch[source])), pa.binary())
             yield pa.record_batch([*batch.columns, made], [*batch.schema.names, out])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

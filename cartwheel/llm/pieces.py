@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 #: Characters with Unicode's White_Space property.
@@ -28,7 +28,7 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
-    def __call__(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The encoded texts, in order; new pieces of about a million characters of text are encoded together."""
         group, size = [], 0
         for text in texts:

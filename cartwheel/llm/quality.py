@@ -11,7 +11,7 @@ scores all documents.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import exp
 from operator import eq
 from zlib import crc32
@@ -99,7 +99,7 @@ class Scorer:
         self._model, self._limit, self._known = model, limit, {}
         self._weights, self._bias = model.weights()
 
-    def __call__(self, texts: Sequence[str | None]) -> Iterator[float]:
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[float]:
         group, size = [], 0
         for text in texts:
             group.append(words_of(text))
@@ -151,7 +151,7 @@ def score(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for batch in batches:
-            scores = pa.array(list(scorer(batch["text"].to_pylist())), pa.float64())
+            scores = pa.array(list(scorer(text.as_py() for text in batch["text"])), pa.float64())
             yield pa.record_batch([*batch.columns, scores], [*batch.schema.names, "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -13,6 +13,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,9 +162,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("bigint")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+    @F.arrow_udf("bigint")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(text.as_py(), words) for text in texts), pa.int64())
 
     marked = checkpoint(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), simhash(F.col("text").cast("string")).alias("fingerprint")))
     prints = checkpoint(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
