@@ -27,16 +27,33 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the documents with a number ``_row`` for each row, and read them again.
+
+    A doc_id may be missing or stand in several rows, so what is found out
+    about a row is joined back by its number, which must not change between reads.
+    """
+    path = output_dir(spark, "numbered_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates; documents without an id stay."""
-    found = simhash.near_duplicates(docs, words=3, radius=3)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near-duplicates: that with the smallest doc_id, or any if none has one."""
+    rows = _numbered(spark, docs)
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, radius=3)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(best.alias("best")).select("best._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = decontaminate.find_benchmark_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    found = decontaminate.find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
