@@ -14,6 +14,10 @@ from cartwheel.llm import boilerplate, bpe, decontaminate, pieces, quality, simh
 from cartwheel.session import output_dir
 from cartwheel.sources.tables import table_path
 
+#: A word as the search for benchmark passages counts them, and the words that an item needs to speak against a document.
+_WORD = r"[^\x00-/:-@\[-`{-\x7F]+"
+_FEWEST_WORDS = 8
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely of low than of good quality; null and empty texts are judged as empty."""
@@ -49,10 +53,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or the whole of an item of eight or nine words.
+
+    Shorter items do not count: their few words also stand in texts that have
+    nothing to do with the benchmark, and would take clean documents with them.
+    """
     rows = _numbered(spark, docs)
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = decontaminate.find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    telling = benchmark.where(F.regexp_count("text", F.lit(_WORD)) >= _FEWEST_WORDS)
+    found = decontaminate.find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), telling)
     return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 

@@ -24,3 +24,11 @@ def test_exactly_the_rows_with_benchmark_passages_go(spark, tmp_path):
     clean = [(1, "a clean text"), (2, "another"), (2, "another"), (None, "one without an id"), (4, None)]
     docs = spark.createDataFrame([*clean, (1, f"see {item}"), (None, f"{item} again")], SCHEMA)
     assert _kept(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == _kept(spark.createDataFrame(clean, SCHEMA))
+
+
+def test_short_benchmark_items_do_not_drop_clean_documents(spark, tmp_path):
+    items = [(1, "of the"), (2, "What is the name of it?"), (3, "Which river runs through the old-town of Zürich?")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(1, "the end of the road"), (2, "what is the name of it"), (3, "a river runs through the old town of Zürich")]
+    docs = spark.createDataFrame([*clean, (4, "so: which river runs through the old town of Zürich")], SCHEMA)
+    assert _kept(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == _kept(spark.createDataFrame(clean, SCHEMA))
