@@ -123,18 +123,21 @@ class Scorer:
             yield 1 / (1 + exp(-max(-60.0, min(60.0, odds))))
 
 
-def train(labelled: DataFrame, max_rows: int = 3000) -> SubwordClassifier:
+def train(labelled: DataFrame, max_rows: int = 3000, key: str | None = None) -> SubwordClassifier:
     """Fit a model to the columns ``text`` and ``label`` (0 or 1; other labels are ignored).
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the text, so
-    a rerun trains on the same rows; their texts must fit into the driver.
+    At most about ``max_rows`` rows are used, chosen by a hash of the text and
+    of the column ``key``, so a rerun trains on the same rows; their texts must
+    fit into the driver.  Rows that share both are chosen together: without a
+    key that differs between copies of a text, all or none of them are used.
     Without rows the model gives every text 0.5.
     """
-    rows = labelled.where("label in (0, 1)").select(F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label"))
+    rows = labelled.where("label in (0, 1)")
     share = max_rows / max(rows.count(), 1)
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = rows.toPandas().sort_values(["text", "label"])
+        drawn = F.xxhash64(*([key] if key else []), F.col("text").cast("string"), F.lit("sample"))
+        rows = rows.where(F.pmod(drawn, F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = rows.select(F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label")).toPandas().sort_values(["text", "label"])
     return SubwordClassifier().fit(sample["text"].tolist(), sample["label"].tolist())
 
 
@@ -167,7 +170,7 @@ def fit_documents(spark: SparkSession, data_dir: str) -> SubwordClassifier:
     """Fit the quality labels of the documents that are not held out."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(F.col("doc_id")))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return train(docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    return train(docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"), key="doc_id")
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
