@@ -41,29 +41,55 @@ def _pack(table: pa.Table, place: str, graph: bool) -> pa.Table:
     })
 
 
-def _matches(graph: Graph, queries: np.ndarray, threshold: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+def _moved(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """Some of the vectors, each moved a little: what it comes from surely lies within ``threshold``."""
+    some = vectors[np.linspace(0, len(vectors) - 1, min(_AUDITED, len(vectors))).astype(int)].astype(np.float64)
+    step = np.random.default_rng(3).normal(size=some.shape)
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    return _unit(some + step * np.sqrt(max(0.0, 1 - ((1 + threshold) / 2) ** 2)))
+
+
+def _beam_search(graph: Graph, queries: np.ndarray, beam: int, low: np.float32) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row of the graph) from ``low`` on; a beam that ends full of them may have missed some, so it is widened."""
+    n = len(graph.vectors)
+    rows, width, found = np.arange(len(queries)), beam, []
+    while len(rows):
+        sims, ids = graph.search(queries[rows], min(width, n))
+        full = (sims[:, -1] >= low) & (width < n)
+        q, k = np.nonzero((sims >= low) & ~full[:, None])
+        found.append((rows[q], ids[q, k]))
+        rows, width = rows[full], width * 4
+    q, v = (np.concatenate(x) for x in zip(*found))
+    return q, v
+
+
+def _matches(
+    graph: Graph, queries: np.ndarray, threshold: float, recall: float, own: np.ndarray, held: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row of the graph) at or just below the threshold.
 
-    A beam that ends full of matches may have missed some, so it is widened.
-    Then some queries are compared with all vectors; if too few of their
-    matches were found, every beam is widened, in the end to all vectors.
+    Two samples are compared with all vectors: slightly moved vectors of the
+    graph, which surely have matches, and some of the queries, whose matches
+    with themselves do not count (``own`` and ``held`` are the nodes of the
+    queries and of the graph).  If too few matches of either were found, every
+    beam is widened; in the end all queries are compared with all vectors.
     """
     n, low = len(graph.vectors), np.float32(threshold - _SLACK)
+    near = lambda some: some.astype(np.float32) @ graph.vectors.T >= low
     audited = np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int)
-    truth = (queries[audited].astype(np.float32) @ graph.vectors.T >= low).sum()
+    truth = (near(queries[audited]) & (own[audited][:, None] != held)).sum()
+    moved = _moved(graph.vectors, threshold)
+    sure = near(moved).sum()
     beam = 64
-    while True:
-        rows, width, found = np.arange(len(queries)), beam, []
-        while len(rows):
-            sims, ids = graph.search(queries[rows], min(width, n))
-            full = (sims[:, -1] >= low) & (width < n)
-            q, k = np.nonzero((sims >= low) & ~full[:, None])
-            found.append((rows[q], ids[q, k]))
-            rows, width = rows[full], width * 4
-        q, v = (np.concatenate(x) for x in zip(*found))
-        if beam >= n or np.isin(q, audited).sum() >= recall * truth:
-            return q, v
+    while beam < n:
+        if len(_beam_search(graph, moved, beam, low)[0]) >= recall * sure:
+            q, v = _beam_search(graph, queries, beam, low)
+            if (np.isin(q, audited) & (own[q] != held[v])).sum() >= recall * truth:
+                return q, v
         beam *= 2
+    parts = [(q + a, v) for a in range(0, len(queries), 256) for q, v in [np.nonzero(near(queries[a : a + 256]))]]
+    q, v = (np.concatenate(x) for x in zip(*parts))
+    return q, v
 
 
 def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -82,7 +108,7 @@ def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def _search(table: pa.Table, threshold: float, recall: float) -> pa.Table:
     """Link counts of a block's vectors within one shard, and links that connect what belongs together."""
     block, shard = (pickle.loads(table[c][0].as_py()) for c in ("block_data", "shard_data"))
-    q, v = _matches(shard["graph"], block["vectors"], threshold, recall)
+    q, v = _matches(shard["graph"], block["vectors"], threshold, recall, block["node"], shard["node"])
     exact = np.concatenate([np.einsum("nd,nd->n", block["vectors"][q[a : a + 65536]], shard["vectors"][v[a : a + 65536]]) for a in range(0, len(q) + 1, 65536)])
     keep = (exact >= threshold) & (block["node"][q] != shard["node"][v])
     q, v = q[keep], v[keep]

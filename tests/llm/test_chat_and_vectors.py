@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from cartwheel.llm.chat import Template, format_conversations, formatted_conversations
-from cartwheel.llm.embeddings import near_duplicate_vectors
+from cartwheel.llm.embeddings import _matches, near_duplicate_vectors
 
 
 def test_the_best_branch_of_each_tree_is_formatted(spark):
@@ -51,3 +51,23 @@ def test_vector_links_equal_full_comparison(spark):
         found = near_duplicate_vectors(frame, shard_size=size, block_size=size).collect()
         assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found} == expected
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_links_between_shards_are_found_where_no_audited_query_has_one():
+    class Narrow:
+        """A poor search graph, whose beam reaches only its first vectors."""
+
+        def __init__(self, vectors):
+            self.vectors = vectors.astype(np.float32)
+
+        def search(self, queries, beam):
+            sims = queries.astype(np.float32) @ self.vectors[:beam].T
+            order = np.argsort(-sims, axis=1)
+            return np.take_along_axis(sims, order, 1), order
+
+    draw = np.random.default_rng(8)
+    vectors, queries = draw.normal(size=(1000, 32)), draw.normal(size=(500, 32))
+    queries[5] = vectors[900]
+    vectors, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (vectors, queries))
+    q, v = _matches(Narrow(vectors), queries, 0.93, 0.98, np.arange(500), np.arange(1000, 2000))
+    assert list(zip(q.tolist(), v.tolist())) == [(5, 900)]
