@@ -70,15 +70,19 @@ class Novelty:
 
 def spans_of(text: str | None, novelty: Novelty, threshold: float = 0.7) -> list[tuple[int, int, int]]:
     """Start, kind and exclusive end of every span, in order; kinds are positions in ``KINDS``."""
-    text, found = text or "", []
+    text, assigned, at = text or "", [], 0
     low = text.lower()
     if any(name in low for name in _NAMES):
-        found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigned = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = assigned.copy()
     for long in _LONG.finditer(text):
         a, b = long.span()
+        while at < len(assigned) and assigned[at][2] <= a:
+            at += 1
+        known = at < len(assigned) and assigned[at][0] < b
         own = [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text, a, b) if m.end() - m.start() >= 20]
         own += [(m.start(), 2, m.end()) for m in _HEX.finditer(text, a, b) if m.end() - m.start() >= 24]
-        if not own and _MIXED.search(text, a, b) and _SENSITIVE.search(text, max(0, a - 40), a) and not any(s < b and a < e for s, _, e in found[-64:]):
+        if not own and not known and _MIXED.search(text, a, b) and _SENSITIVE.search(text, max(0, a - 40), a):
             if novelty.added_share(text, a, b) >= threshold:
                 own = [(a, 3, b)]
         found += own
