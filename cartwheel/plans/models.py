@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans.behavior import behavior_ratings_of, labelled_pairs, ranking_areas, valid_actions
+from cartwheel.plans.stats import filled, longest_length
 from cartwheel.session import checkpoint, use_utc
 from cartwheel.sources.tables import read_table
 
@@ -42,11 +43,7 @@ def hash_split(keys: list[str], share: float, seed: int) -> Column:
 
 def _embedding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     e = read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
-    d = e.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), F.desc("d")).first()["d"]
-    return e.where(F.size("embedding") == d).select(
-        "vec_id", "label",
-        array_to_vector(F.transform("embedding", lambda v: F.coalesce(v.cast("double"), F.lit(0.0)))).alias("features"),
-    )
+    return e.select("vec_id", "label", array_to_vector(filled(longest_length(e))).alias("features"))
 
 
 def linear_svm(spark: SparkSession, data_dir: str, seed: int = 42, report: dict | None = None) -> DataFrame:
