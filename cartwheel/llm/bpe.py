@@ -30,6 +30,10 @@ _SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+".replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]")
 )
 _NONE = np.iinfo(np.int64).max
+#: Up to so many texts of like length are encoded one by one.
+_FEW = 16
+#: About as many bytes leave a worker at once.
+_SENT = 4 << 20
 
 
 class BytePairs:
@@ -97,6 +101,34 @@ class BytePairs:
         ends = (4 * np.cumsum(live.sum(axis=1))).tolist()
         return (flat[a:b] for a, b in zip([0, *ends], ends))
 
+    def _merge_one(self, text: bytes) -> bytes:
+        """Encode one text by the same merges on plain lists, which is faster where few texts have a like length."""
+        n, ranks = len(text), self.ranks
+        width = 1 << (n - 1).bit_length()
+        parts, after, before = [text[i : i + 1] for i in range(n)], list(range(1, n + 1)), list(range(-1, n - 1))
+
+        def key(at: int) -> int:
+            rank = ranks.get(parts[at] + parts[after[at]]) if after[at] < n else None
+            return _NONE if rank is None else rank * width + at
+
+        tree = [_NONE] * width + [key(i) for i in range(n)] + [_NONE] * (width - n)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != _NONE:
+            at = tree[1] % width
+            gone = after[at]
+            parts[at], parts[gone], after[at] = parts[at] + parts[gone], b"", after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for leaf in (gone, at, before[at]):
+                if leaf >= 0:
+                    node = leaf + width
+                    tree[node] = key(leaf) if leaf != gone else _NONE
+                    while node > 1:
+                        node >>= 1
+                        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        return b"".join(ranks[p].to_bytes(4, "little") for p in parts if p)
+
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word as little-endian 32-bit numbers."""
         found, sized = {}, defaultdict(list)
@@ -107,10 +139,10 @@ class BytePairs:
             else:
                 sized[1 << (len(raw) - 1).bit_length()].append((word, raw))
         for width, some in sized.items():
-            step = max(1, (1 << 20) // width)
+            step = max(1, (1 << 18) // width)
             for a in range(0, len(some), step):
                 names, raw = zip(*some[a : a + step])
-                found.update(zip(names, self._merge(raw, width)))
+                found.update(zip(names, self._merge(raw, width) if len(raw) > _FEW else map(self._merge_one, raw)))
         return found
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
@@ -135,17 +167,36 @@ def _encoder(content: bytes) -> PieceEncoder:
     return PieceEncoder(_vocabulary(content).encode_pieces, limit=250_000)
 
 
-def _column(spark: SparkSession, docs: DataFrame, source: str, out: str, convert) -> DataFrame:
-    """Add column ``out``, made from ``source`` value by value by the function that ``convert`` returns once per task."""
+def _converted(frame: DataFrame, source: str, made: Sequence[str], rank_file: str | Path, convert) -> DataFrame:
+    """Replace the column ``source`` by binary columns ``made``.
+
+    ``convert`` takes the content of the rank file, once per task, and returns
+    a function from the values of ``source`` to tuples of new values.  Rows
+    leave in small batches, so a worker holds few results at a time.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    content = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
+    kept = [f for f in frame.schema if f.name != source]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made_from = convert()
+        made_from = convert(content.value)
         for batch in batches:
-            made = pa.array(list(made_from(value.as_py() for value in batch[source])), pa.binary())
-            yield pa.record_batch([*batch.columns, made], [*batch.schema.names, out])
+            others, start, rows, size = batch.select([f.name for f in kept]), 0, [], 0
+            for row in made_from(value.as_py() for value in batch[source]):
+                rows.append(row)
+                size += sum(map(len, row))
+                if size >= _SENT or start + len(rows) == batch.num_rows:
+                    new = [pa.array(values, pa.binary()) for values in zip(*rows)]
+                    yield pa.record_batch([*others.slice(start, len(rows)).columns, *new], [*others.schema.names, *made])
+                    start, rows, size = start + len(rows), [], 0
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{name} binary" for name in made]
+    return frame.mapInArrow(run, ", ".join(fields))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, {out} binary")
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
 
 def encode(docs: DataFrame, rank_file: str | Path) -> DataFrame:
@@ -156,29 +207,31 @@ def encode(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     columns are not used.  The rank file, a few MB at most, is sent to the
     executors; ``rank_file`` only has to exist where this is called.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    content = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return _column(spark, texts, "text", "ids", lambda: _encoder(content.value)).drop("text")
+    return _converted(_texts(docs), "text", ["ids"], rank_file, lambda content: lambda texts: zip(_encoder(content)(texts)))
 
 
 def decode(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
-    """Add ``decoded``, the bytes that the column ``ids`` stands for."""
-    spark = encoded.sparkSession
-    ship_package(spark)
-    content = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
-    return _column(spark, encoded, "ids", "decoded", lambda: _vocabulary(content.value).decode)
+    """Replace the column ``ids`` by ``decoded``, the bytes that the ids stand for."""
+    return _converted(encoded, "ids", ["decoded"], rank_file, lambda content: lambda ids: zip(_vocabulary(content).decode(ids)))
 
 
 def round_trip(docs: DataFrame, rank_file: str | Path) -> DataFrame:
-    """Encode every text and decode the ids; one row per text with digests of both."""
-    both = decode(encode(docs, rank_file), rank_file)
+    """Encode every text and decode its ids in one step: doc_id, ids and decoded, as ``encode`` and ``decode`` give them."""
+
+    def convert(content: bytes):
+        encoder, vocabulary = _encoder(content), _vocabulary(content)
+        return lambda texts: ((ids, *vocabulary.decode([ids])) for ids in encoder(texts))
+
+    return _converted(_texts(docs), "text", ["ids", "decoded"], rank_file, convert)
+
+
+def digests(both: DataFrame, *more: str) -> DataFrame:
+    """One row per text with the number of its ids, digests of the ids and of the decoded bytes, and the columns ``more``."""
     return both.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id", *more, (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode all documents; ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR."""
-    return round_trip(spark.read.parquet(table_path(data_dir, "documents")), tokenizer_folder(tokenizer_dir) / "byte_bpe_50k.tiktoken")
+    return digests(round_trip(spark.read.parquet(table_path(data_dir, "documents")), tokenizer_folder(tokenizer_dir) / "byte_bpe_50k.tiktoken"))

@@ -29,12 +29,12 @@ class PieceEncoder:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The encoded texts, in order; new pieces of about a million characters of text are encoded together."""
+        """The encoded texts, in order; new pieces of about 250,000 characters of text are encoded together."""
         group, size = [], 0
         for text in texts:
             group.append(_PIECE.findall(text or ""))
             size += len(text or "")
-            if size > 1 << 20:
+            if size > 1 << 18:
                 yield from self._together(group)
                 group, size = [], 0
         yield from self._together(group)
