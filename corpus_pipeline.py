@@ -66,8 +66,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text to token ids, decode them again, and report both."""
-    return bpe.round_trip(docs, pieces.tokenizer_folder() / "byte_bpe_50k.tiktoken")
+    """Encode every text to token ids (little-endian 32-bit numbers), with digests of the ids and of what they decode to."""
+    return bpe.digests(bpe.round_trip(docs, pieces.tokenizer_folder() / "byte_bpe_50k.tiktoken"), "ids")
 
 
 STAGES = [
