@@ -30,6 +30,38 @@ _REPORTS = frozenset("said says called calls wrote writes quote quoted word term
 _ADDRESSES = frozenset("you your youre u du dich dir ihr euch tu toi te vous tú ti usted eres".split())
 
 
+class _Node:
+    """A place in the trie: the places behind it by their letter, those two letters on by the second, and the terms that end here or a letter on."""
+
+    __slots__ = ("next", "skip", "term", "ends")
+
+    def __init__(self):
+        self.next: dict[str, _Node] = {}
+        self.skip: dict[str, list[_Node]] = {}
+        self.term: str | None = None
+        self.ends: list[str] = []
+
+    def add(self, term: str) -> None:
+        path = [self]
+        for letter in term:
+            if letter not in path[-1].next:
+                path[-1].next[letter] = _Node()
+                if len(path) > 1:
+                    path[-2].skip.setdefault(letter, []).append(path[-1].next[letter])
+            path.append(path[-1].next[letter])
+        path[-1].term = term
+        path[-2].ends.append(term)
+
+    def follow(self, letters: str) -> str | None:
+        """The term that ends after exactly these letters."""
+        node = self
+        for letter in letters:
+            node = node.next.get(letter)
+            if node is None:
+                return None
+        return node.term
+
+
 @dataclass
 class Lexicon:
     """Terms with the log odds of abuse of a text that holds them; ``misspelt`` has what one edit leaves of that."""
@@ -38,52 +70,44 @@ class Lexicon:
     misspelt: Mapping[str, float] = field(default_factory=dict)
 
     @cached_property
-    def _trie(self) -> dict:
-        """Nested letters; the empty key marks the end of a term and holds it."""
-        root: dict = {}
+    def _trie(self) -> _Node:
+        root = _Node()
         for term in self.weights:
-            node = root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = term
+            root.add(term)
         return root
 
     def stem(self, word: str) -> str | None:
         """The shortest term that ``word`` begins with."""
         node = self._trie
         for letter in word:
-            node = node.get(letter)
-            if node is None or "" in node:
+            node = node.next.get(letter)
+            if node is None or node.term:
                 break
-        return node.get("") if node else None
+        return node.term if node else None
 
     def near(self, word: str) -> str | None:
         """A term of five letters or more that one edit turns into ``word``: a letter more, less or other, or two swapped.
 
-        A state of the automaton is a place in the trie, the letters read and
-        whether the edit is spent; of several terms the first in code-point order counts.
+        The automaton follows the letters of the word and may spend its edit at
+        each of them; from there on the trie must spell the rest.  Of several
+        terms the first in code-point order counts.
         """
-        found, states, n = [], [(self._trie, 0, False)], len(word)
-        while states:
-            node, i, spent = states.pop()
-            if i == n:
-                if spent and "" in node:
-                    found.append(node[""])
-                if not spent:
-                    found += [child[""] for letter, child in node.items() if letter and "" in child]
-                continue
-            if word[i] in node:
-                states.append((node[word[i]], i + 1, spent))
-            if not spent:
-                states.append((node, i + 1, True))
-                for letter, child in node.items():
-                    if letter and letter != word[i]:
-                        states.append((child, i + 1, True))
-                        if word[i] in child:
-                            states.append((child[word[i]], i + 1, True))
-                            if i + 1 < n and letter == word[i + 1]:
-                                states.append((child[word[i]], i + 2, True))
-        return min((t for t in found if len(t) > _SHORTEST), default=None)
+        node, found = self._trie, []
+        for i in range(len(word) + 1):
+            here, then, rest = word[i : i + 1], word[i + 1 : i + 2], word[i + 1 :]
+            if len(rest) == 0:
+                found += node.ends
+            if here:
+                found.append(node.follow(rest))
+                found += [other.follow(rest) for other in node.skip.get(here, ())]
+            if then:
+                found += [other.follow(rest[1:]) for other in node.skip.get(then, ())]
+                if then in node.next and here in node.next[then].next:
+                    found.append(node.next[then].next[here].follow(rest[1:]))
+            node = node.next.get(here)
+            if node is None:
+                break
+        return min((t for t in found if t and len(t) > _SHORTEST), default=None)
 
     def match(self, word: str) -> tuple[str, float, bool] | None:
         """The term that a lower-case word stands for, its weight, and whether the word misspells it."""
@@ -108,29 +132,32 @@ def quoted(text: str, start: int, end: int, around: int = 60) -> bool:
 class Scorer:
     """Scores texts by a lexicon and the ``coefficients`` of a logistic model; about ``limit`` words are remembered."""
 
-    def __init__(self, lexicon: Lexicon, coefficients: np.ndarray | None = None, quoted_share: float = 0.3, limit: int = 250_000):
-        self.lexicon, self.coefficients, self._share, self._limit, self._known = lexicon, coefficients, quoted_share, limit, {}
+    def __init__(self, lexicon: Lexicon, coefficients: np.ndarray | None = None, quoted_share: float = 0.3, limit: int = 500_000):
+        self.lexicon, self.coefficients, self._share, self._limit = lexicon, coefficients, quoted_share, limit
+        self._known: set[str] = set()
+        self._matches: dict[str, tuple[str, float, bool]] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}}
+        return self.__dict__ | {"_known": set(), "_matches": {}}
 
-    def _match(self, word: str) -> tuple[str, float, bool] | None:
-        if word not in self._known:
-            if len(self._known) >= self._limit:
-                self._known.clear()
-            self._known[word] = self.lexicon.match(word.lower())
-        return self._known[word]
+    def _learn(self, words: set[str]) -> None:
+        new = words.difference(self._known)
+        if len(self._known) + len(new) > self._limit:
+            self._known, self._matches, new = set(), {}, words
+        self._known |= new
+        self._matches |= {w: found for w in new if (found := self.lexicon.match(w.lower()))}
 
     def read(self, text: str) -> tuple[list[tuple], tuple[float, ...]]:
         """Terms of a text as (start, end, term, misspelt, quoted), and what the logistic model takes."""
         words, hits, total = _WORD.findall(text), [], 0.0
-        if any([self._match(w) for w in set(words)]):
+        self._learn(set(words))
+        if not self._matches.keys().isdisjoint(words):
             for m in _WORD.finditer(text):
-                match = self._match(m[0])
-                if match:
+                if m[0] in self._matches:
+                    term, weight, misspelt = self._matches[m[0]]
                     said = quoted(text, *m.span())
-                    hits.append((*m.span(), match[0], match[2], said))
-                    total += match[1] * (self._share if said else 1)
+                    hits.append((*m.span(), term, misspelt, said))
+                    total += weight * (self._share if said else 1)
         return hits, (1.0, log1p(total), min(total, 50.0) / 10, log1p(len(words)) / 10)
 
     def __call__(self, text: str) -> tuple[float, list[tuple]]:
@@ -149,24 +176,23 @@ class Scorer:
         return self
 
 
-def _words(labelled: DataFrame) -> DataFrame:
-    """Words of four letters or more, with the numbers of different texts of either label that hold them."""
-    texts = labelled.select("text", "label").distinct()
+def _words(texts: DataFrame) -> DataFrame:
+    """Words of four letters or more, with the numbers of texts of either label that hold them."""
     words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0), lambda w: F.left(w, F.lit(_LONGEST))))
     each = texts.select(F.explode(words).alias("word"), "label").where(F.char_length("word") >= _SHORTEST)
     return each.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 
 
-def learn_lexicon(labelled: DataFrame, max_terms: int = 5000, min_uses: int = 3, min_odds: float = 3.0) -> Lexicon:
-    """Learn terms from all rows of ``text`` and ``label`` (1: abusive, 0: not); copies of a text count once.
+def learn_lexicon(texts: DataFrame, max_terms: int = 5000, min_uses: int = 5, min_odds: float = 3.0) -> Lexicon:
+    """Learn terms from different texts: columns ``text`` and ``label`` (1: abusive, 0: not).
 
     A term is a beginning of words, used ``min_uses`` times or more in abusive
     texts, that raises the log odds of abuse by ``min_odds``: a whole word, or a
     stem behind which words differ.  The ``max_terms`` most used ones are kept,
     and of terms that begin with another one only that.
     """
-    words = checkpoint(_words(labelled))
-    n = labelled.select("text", "label").distinct().agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
+    words = checkpoint(_words(texts))
+    n = texts.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     odds = F.log(F.col("toxic") / (n["toxic"] + 1)) - F.log((F.col("clean") + 1) / (n["all"] - n["toxic"] + 1))
     # a beginning and the letter that follows it, or none
     cut = words.select("*", F.explode(F.sequence(F.lit(_SHORTEST), F.char_length("word"))).alias("k"))
@@ -196,19 +222,22 @@ def _misspelt(words: DataFrame, lexicon: Lexicon) -> dict[str, float]:
     return {r["term"]: lexicon.weights[r["term"]] * (r["toxic"] + 1) / (r["toxic"] + r["clean"] + 1) for r in uses}
 
 
-def train(labelled: DataFrame, max_rows: int = 4000) -> Scorer:
-    """Learn a lexicon from all rows of ``text`` and ``label``, and a logistic model on it from about ``max_rows`` of them.
+def train(labelled: DataFrame, max_rows: int = 20_000, max_fitted: int = 4000) -> Scorer:
+    """Learn a lexicon and a logistic model on it from the columns ``text`` and ``label``.
 
-    Other labels than 0 and 1 are ignored and null texts count as empty.  The
-    sampled texts must fit into the driver; a hash of the text chooses them, so
-    a rerun takes the same.  Without labelled rows every text gets 0.5.
+    The lexicon comes from about ``max_rows`` labelled rows and the model from
+    about ``max_fitted`` of them, whose texts must fit into the driver.  A hash
+    of the text chooses them, so a rerun takes the same; copies of a text count
+    once.  Other labels than 0 and 1 are ignored and null texts count as empty.
+    Without labelled rows every text gets 0.5.
     """
-    rows = labelled.where("label in (0, 1)").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("bigint").alias("label"))
-    scorer = Scorer(learn_lexicon(rows))
-    rows = rows.distinct()
-    share = max_rows / max(rows.count(), 1)
-    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = sorted(map(tuple, (rows.where(drawn) if share < 1 else rows).collect()))
+    rows = labelled.where("label in (0, 1)")
+    n, million = max(rows.count(), 1), 1_000_000
+    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(million))
+    texts = rows.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("bigint").alias("label"))
+    texts = checkpoint(texts.where(drawn < int(min(1, max_rows / n) * million)).distinct())
+    scorer = Scorer(learn_lexicon(texts))
+    sample = sorted(map(tuple, texts.where(drawn < int(min(1, max_fitted / n) * million)).collect()))
     return scorer.fit([t for t, _ in sample], [label for _, label in sample])
 
 
