@@ -1,19 +1,26 @@
 """Graph analytics on an edge table ``(src, dst)`` with joins and aggregates.
 
 Every algorithm is a loop of joins and grouped sums over DataFrames.  The
-edge table is hash-partitioned once and checkpointed, so later rounds
-shuffle only the per-vertex state, and every round's state is checkpointed
-so the plan does not grow and a lost executor costs at most one round.
+PageRank forms write their edges into buckets once, so their rounds shuffle
+only ranks.  States are checkpointed every few rounds, so the plan stays small
+and a lost executor costs little.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.iterate import iterate
-from cartwheel.session import checkpoint
+from cartwheel.operators.partitioning import bucketed
+from cartwheel.session import checkpoint, output_dir
 from cartwheel.sources.tables import read_table
+from cartwheel.sources.text_files import read_edge_list
+
+#: Rounds between two writes of the ranks.
+_ROUNDS_PER_CUT = 5
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +31,6 @@ def vertices_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 # ---------------------------------------------------------------- PageRank forms
 
 def pagerank_weighted_edges(edges: DataFrame) -> DataFrame:
@@ -37,27 +40,42 @@ def pagerank_weighted_edges(edges: DataFrame) -> DataFrame:
     return mult.join(outdeg, "src").select("src", "dst", (F.col("_c") / F.col("_out")).alias("w"))
 
 
-def pagerank_of(edges: DataFrame, rounds: int = 10, reset: float = 0.15) -> DataFrame:
+def pagerank_of(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15, tolerance: float | None = None) -> DataFrame:
     """Synchronous PageRank: rank(v) = reset + (1 - reset) * sum of rank(u) * w(u, v); all start at 1.
 
     Nothing is redistributed from vertices without out-edges and nothing
     is normalized, so the total need not stay at the vertex count.
+
+    With a ``tolerance`` the rounds go on until no rank has moved by more than
+    reset * tolerance since the last look.  What later rounds could still change
+    at a vertex is then at most ``tolerance`` times its true rank: true ranks are
+    the sum of what the resets of all vertices send on round by round, and the
+    last moves, which are sent on alike, are at most ``tolerance`` times the resets.
     """
-    spark = edges.sparkSession
-    n = _partitions(spark)
-    weighted = checkpoint(pagerank_weighted_edges(edges).repartition(n, "src"))
-    verts = checkpoint(vertices_of(edges).repartition(n, "id"))
+    weighted = bucketed(pagerank_weighted_edges(edges), "src")
+    verts = bucketed(vertices_of(edges), "id")
 
     def step(ranks: DataFrame, _i: int) -> DataFrame:
-        sent = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("_in")
-        )
+        sent = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("_in"))
         return verts.join(sent.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
 
-    ranks, _ = iterate(verts.withColumn("rank", F.lit(1.0)), step, rounds)
-    return ranks
+    start = verts.withColumn("rank", F.lit(1.0))
+    if tolerance is None:
+        return iterate(start, step, rounds, checkpoint_every=_ROUNDS_PER_CUT)[0]
+    before = 0.0
+    while True:
+        new = reduce(step, range(_ROUNDS_PER_CUT), start).join(start.select("id", F.col("rank").alias("_old")), "id")
+        new = checkpoint(new.withColumn("_moved", F.col("rank") - F.col("_old")))
+        moves = new.agg(F.coalesce(F.max(F.abs("_moved")), F.lit(0.0)).alias("most"), F.sum("_moved").alias("sum")).first()
+        if moves["most"] <= reset * tolerance:
+            return new.select("id", "rank")
+        # moves that shrink by a steady factor add up to a known sum, which is a better start for the next rounds
+        factor = moves["sum"] / before if before else 0.0
+        ahead = factor / (1 - factor) if 0 < factor < 0.9 else 0.0
+        start = new.select("id", (F.col("rank") + ahead * F.col("_moved")).alias("rank"))
+        before = 0.0 if ahead else moves["sum"]
 
 
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10, report: dict | None = None) -> DataFrame:
@@ -67,11 +85,26 @@ def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10, report: dict
     return ranks
 
 
+def rank_edge_list_file(spark: SparkSession, path: str, tolerance: float = 0.001, out: str | None = None) -> DataFrame:
+    """Rank the vertices of an edge-list file until the ranks have settled; the error is at most ``tolerance`` times a rank.
+
+    Writes the ranks as text, id and rank separated by a tab, to ``out``/ranks
+    and the numbers of vertices and edges and the total rank to ``out``/report.
+    """
+    out = out or output_dir(spark, "rank_edge_list_file")
+    edges = checkpoint(read_edge_list(spark, path))
+    ranks = pagerank_of(edges, tolerance=tolerance)
+    ranks.select(F.concat_ws("\t", F.col("id").cast("string"), F.col("rank").cast("string"))).write.text(f"{out}/ranks")
+    totals = ranks.agg(F.count(F.lit(1)).alias("vertices"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"))
+    totals.withColumn("edges", F.lit(edges.count())).coalesce(1).write.json(f"{out}/report")
+    return ranks
+
+
 def pagerank_simple_of(edges: DataFrame, rounds: int = 10) -> DataFrame:
     """PageRank over distinct edges; sources start at 1, and a vertex that receives nothing drops out."""
     distinct = checkpoint(edges.distinct())
     outdeg = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    links = checkpoint(distinct.join(outdeg, "src").repartition(_partitions(edges.sparkSession), "src"))
+    links = bucketed(distinct.join(outdeg, "src"), "src")
 
     def step(ranks: DataFrame, _i: int) -> DataFrame:
         sent = links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
@@ -79,8 +112,8 @@ def pagerank_simple_of(edges: DataFrame, rounds: int = 10) -> DataFrame:
         )
         return sent.select(F.col("dst").alias("id"), (F.lit(0.15) + F.lit(0.85) * F.col("_in")).alias("rank"))
 
-    ranks, _ = iterate(outdeg.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")), step, rounds)
-    return ranks
+    start = links.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")).distinct()
+    return iterate(start, step, rounds, checkpoint_every=_ROUNDS_PER_CUT)[0]
 
 
 def pagerank_simple(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
@@ -192,27 +225,29 @@ def triangle_count(spark: SparkSession, data_dir: str, report: dict | None = Non
     return tri
 
 
-def closure_of(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def closure_of(edges: DataFrame) -> DataFrame:
     """All (src, dst) joined by a directed path of one or more edges.
 
     Semi-naive evaluation: only the pairs found in the last round are
     extended by one edge, and pairs already known are removed by an
-    anti-join; the loop stops when a round finds nothing new.
+    anti-join; the loop stops when a round finds nothing new.  Each round
+    writes its new pairs once.
     """
-    n = _partitions(edges.sparkSession)
-    base = checkpoint(edges.select("src", "dst").distinct().repartition(n, "src"))
-    state = {"all": base}
+    base = checkpoint(edges.select("src", "dst").distinct())
+    known = [base]
 
     def step(delta: DataFrame, _i: int) -> DataFrame:
         ext = delta.select("src", F.col("dst").alias("mid")).join(
             base.select(F.col("src").alias("mid"), "dst"), "mid"
         ).select("src", "dst").distinct()
-        new = checkpoint(ext.join(state["all"], ["src", "dst"], "left_anti"))
-        state["all"] = checkpoint(state["all"].union(new))
-        return new
+        return ext.join(reduce(DataFrame.union, known), ["src", "dst"], "left_anti")
+
+    def nothing_new(_old: DataFrame, new: DataFrame) -> bool:
+        known.append(new)
+        return new.isEmpty()
 
-    iterate(base, step, max_rounds, lambda _o, new: new.isEmpty(), checkpoint_every=0, fail_if_not_done=True)
-    return state["all"]
+    iterate(base, step, done=nothing_new)
+    return reduce(DataFrame.union, known)
 
 
 def transitive_closure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import top_k
+from cartwheel.session import output_dir
 from cartwheel.sources.tables import read_table
+from cartwheel.sources.text_files import read_delimited
 
 GRID_RANKS = (8, 12)
 GRID_REGS = (0.1, 10.0)
@@ -37,6 +39,27 @@ def popular_movies(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame
     return top.join(titles, "movie_id", "left").select("rank", "movie_id", "title", "n_ratings")
 
 
+def import_movie_files(spark: SparkSession, ratings_path: str, titles_path: str, out: str | None = None) -> DataFrame:
+    """Load rating and title files with '::' between fields into one typed table of titled ratings.
+
+    A rating line has the fields user_id, movie_id, rating and rated_at.  Lines
+    that are damaged go unchanged to ``out``/quarantine.  In a line of the title
+    file the title is all that stands between the first and the last '::', so it
+    may hold '::' itself; it is null for movies without such a line.
+    """
+    out = out or output_dir(spark, "import_movie_files")
+    valid, damaged = read_delimited(spark, ratings_path, {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"})
+    form = r"(?s)^([+-]?\d+)::(.*)::(.*)$"
+    lines = spark.read.text(titles_path).where(F.col("value").rlike(form))
+    titles = lines.select(F.regexp_extract("value", form, 1).try_cast("bigint").alias("movie_id"), F.regexp_extract("value", form, 2).alias("title"))
+    damaged.write.text(f"{out}/quarantine")
+    # of lines that repeat a movie, the smallest title counts
+    valid.join(titles.groupBy("movie_id").agg(F.min("title").alias("title")), "movie_id", "left").select(
+        "user_id", "movie_id", "rating", "rated_at", "title"
+    ).write.parquet(f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings")
+
+
 def split_by_time_digit(ratings: DataFrame, my_ratings: Sequence[tuple] = ()) -> DataFrame:
     """Train for rated_at mod 10 in 0-5, validation 6-7, test 8-9; a new user's ratings join training."""
     d = F.pmod(F.col("rated_at"), F.lit(10))
