@@ -113,16 +113,16 @@ def stratified_sample_exact(
     spark: SparkSession, data_dir: str, fractions: Mapping = DEFAULT_FRACTIONS, seed: int = 42,
     out: str | None = None,
 ) -> DataFrame:
-    """Exactly ceil(f * n) rows per code, with replacement; shares before and after.
+    """Exactly ceil(f * n) rows per code, with replacement; shares of all valid and of all drawn rows.
 
-    The drawn rows are written as a side output.
+    A code without a fraction has its row, with nothing drawn.  The drawn rows
+    are written as a side output.
     """
     use_utc(spark)
     out = out or output_dir(spark, "stratified_sample_exact")
     rows = valid_actions(spark, data_dir).select("user_id", "item_id", "behavior_type", "item_category", "event_hour")
-    rows = rows.where(F.col("behavior_type").isin(*fractions.keys()))
     n_input = {r["behavior_type"]: r["n"] for r in rows.groupBy("behavior_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = {c: math.ceil(fractions[c] * n) for c, n in n_input.items()}
+    sizes = {c: math.ceil(fractions.get(c, 0) * n) for c, n in n_input.items()}
     draw_with_replacement(rows, sizes, "behavior_type", seed).write.mode("overwrite").parquet(out)
     drawn = spark.read.parquet(out)
     per_code = drawn.groupBy("behavior_type").agg(F.count(F.lit(1)).alias("n_sample"))

@@ -7,17 +7,18 @@ Spark's distributed solvers; every output row is scored on the cluster.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
-    NaiveBayes,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -25,6 +26,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.text import lower_words
 from cartwheel.plans.behavior import behavior_ratings_of, labelled_pairs, ranking_areas, valid_actions
 from cartwheel.plans.stats import filled, longest_length
 from cartwheel.session import checkpoint, use_utc
@@ -83,28 +85,49 @@ def linear_regression(spark: SparkSession, data_dir: str, seed: int = 42, reg: f
 
 # ---------------------------------------------------------------- documents
 
-def _words() -> RegexTokenizer:
-    return RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", toLowercase=True, minTokenLength=1)
+def naive_bayes_languages(train: DataFrame, test: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """The likeliest ``lang`` of each test text by multinomial naive Bayes on counts of lower-cased words.
+
+    Counts stay in a table that is joined with the words of the test texts, so
+    any number of words may be known.  Words that training never saw say
+    nothing; on a tie the first language in order wins.
+    """
+    words = lambda docs: docs.select("*", F.explode(lower_words(F.col("text"))).alias("word"))
+    uses = checkpoint(words(train.select("lang", "text")).groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")))
+    size = uses.select("word").distinct().count()
+    totals = {r["lang"]: r["n"] for r in uses.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    langs = sorted(map(tuple, train.groupBy("lang").count().collect()))  # one row per language
+    if not langs:
+        return test.select("doc_id", "lang", F.lit(None).cast("string").alias("predicted_lang"))
+    # beyond what every known word has in a language, a word adds this for each time it occurs
+    known = uses.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", F.log(F.col("n") / smoothing + 1)))).alias("gain"))
+    found = words(test.select("doc_id", "text")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")).join(known, "word")
+    gains = [F.sum(F.col("n") * F.coalesce(F.col("gain")[lang], F.lit(0.0))).alias(f"g{i}") for i, (lang, _) in enumerate(langs)]
+    scores = test.select("doc_id", "lang").join(found.groupBy("doc_id").agg(F.sum("n").alias("n"), *gains), "doc_id", "left")
+    best = [
+        F.struct(
+            (math.log(docs) + F.coalesce(F.col(f"g{i}") - F.col("n") * math.log(totals.get(lang, 0) / smoothing + size), F.lit(0.0))).alias("score"),
+            F.lit(-i).alias("order"), F.lit(lang).alias("lang"),
+        )
+        for i, (lang, docs) in enumerate(langs)
+    ]
+    return scores.select("doc_id", "lang", F.array_max(F.array(*best))["lang"].alias("predicted_lang"))
 
 
 def naive_bayes_language(spark: SparkSession, data_dir: str, seed: int = 42, report: dict | None = None) -> DataFrame:
-    """Multinomial naive Bayes (smoothing 1.0) on hashed word counts, predicting the language."""
+    """Learn the languages of 60 % of the documents and predict those of the rest."""
     docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    docs = checkpoint(docs.select("doc_id", "text", "lang", hash_split(["doc_id"], 0.6, seed).alias("split")))
-    train = docs.where("split = 'train'")
-    indexer = StringIndexer(inputCol="lang", outputCol="label", handleInvalid="keep").fit(train)
-    pipe = Pipeline(stages=[
-        _words(), HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18), indexer,
-        NaiveBayes(smoothing=1.0, modelType="multinomial"),
-        IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=indexer.labels),
-    ])
-    model = pipe.fit(train)
-    out = model.transform(docs.where("split = 'test'")).select("doc_id", "lang", "predicted_lang")
+    docs = docs.select("doc_id", "text", "lang", hash_split(["doc_id"], 0.6, seed).alias("split"))
+    out = naive_bayes_languages(docs.where("split = 'train'"), docs.where("split = 'test'"))
     if report is not None:
         report["test_accuracy"] = out.agg(F.avg((F.col("lang") == F.col("predicted_lang")).cast("double"))).first()[0]
     return out
 
 
+def _words() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="filled", outputCol="words", pattern=r"\s+", toLowercase=True, minTokenLength=1)
+
+
 def _text_pipeline(num_features: int = 1000, reg: float = 0.01, iters: int = 10) -> Pipeline:
     return Pipeline(stages=[
         _words(), HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
@@ -113,7 +136,7 @@ def _text_pipeline(num_features: int = 1000, reg: float = 0.01, iters: int = 10)
 
 
 def _labelled_docs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("text", F.lit("")).alias("filled"))
     labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull())
     train = docs.join(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
     return docs, train

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import top_k
-from cartwheel.session import output_dir
+from cartwheel.session import checkpoint, output_dir
 from cartwheel.sources.tables import read_table
 from cartwheel.sources.text_files import read_delimited
 
@@ -184,10 +184,17 @@ def recommend_for_user(model: ALSModel, ratings: DataFrame, movies: DataFrame, u
     return top_k(cands, n, [F.col("score").desc(), F.col("movie_id").asc()]).select("rank", "movie_id", "title", "score")
 
 
+def quietest_user(ratings: DataFrame) -> int | None:
+    """Of the users with training ratings, the one who rated the fewest different movies; the smallest id on a tie."""
+    users = ratings.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"), F.bool_or(F.pmod(F.col("rated_at"), F.lit(10)) < 6).alias("trained"))
+    first = users.where("trained").orderBy("n", "user_id").first()
+    return first["user_id"] if first else None
+
+
 def recommend_unseen_movies(spark: SparkSession, data_dir: str, user_id: int | None = None, n: int = 50) -> DataFrame:
     ratings = read_table(spark, data_dir, "movie_ratings")
     if user_id is None:
-        user_id = ratings.agg(F.min("user_id")).first()[0]
+        user_id = quietest_user(ratings)
     _, _, model = _chosen(spark, data_dir)
     return recommend_for_user(model, ratings, read_table(spark, data_dir, "movies"), user_id, n)
 
@@ -202,7 +209,7 @@ def movie_recommender(
     movies = read_table(spark, data_dir, "movies")
     report["counts"] = rating_counts(spark, data_dir).first().asDict()
     if user_id is None:
-        user_id = ratings.agg(F.min("user_id")).first()[0]
+        user_id = quietest_user(ratings)
     parts = split_by_time_digit(ratings, my_ratings)
     rows, model = fit_grid(parts.where("part = 'train'"), parts.where("part = 'validation'"))
     report["grid"] = rows
@@ -211,16 +218,36 @@ def movie_recommender(
     return recommend_for_user(model, seen, movies, user_id)
 
 
-def random_split(r: DataFrame, share: float = 0.8, seed: int = 42):
-    flagged = r.withColumn("_u", F.rand(seed))
+def random_split(r: DataFrame, share: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Two parts, of about ``share`` of the rows and the rest; the draws are written, so both parts see the same ones."""
+    flagged = checkpoint(r.withColumn("_u", F.rand(seed)))
     return flagged.where(F.col("_u") < share).drop("_u"), flagged.where(F.col("_u") >= share).drop("_u")
 
 
+def with_offsets(rows: DataFrame, train: DataFrame, damping: float = 5.0) -> DataFrame:
+    """Add ``offset``, what user and movie alone say about a rating, to rows whose user and movie occur in ``train``.
+
+    It is the mean rating, plus how far the movie's ratings lie from it, plus how
+    far the user's lie from both.  ``damping`` more ratings without any distance
+    keep the offsets of rarely seen users and movies small.
+    """
+    mean = train.agg(F.avg("rating")).first()[0] or 0.0
+    movies = train.groupBy("movie_id").agg((F.sum(F.col("rating") - mean) / (F.count("rating") + damping)).alias("_movie"))
+    left = train.join(movies, "movie_id").groupBy("user_id")
+    users = left.agg((F.sum(F.col("rating") - mean - F.col("_movie")) / (F.count("rating") + damping)).alias("_user"))
+    both = rows.join(movies, "movie_id").join(users, "user_id")
+    return both.withColumn("offset", F.lit(mean) + F.col("_movie") + F.col("_user")).drop("_movie", "_user")
+
+
 def als_explicit(spark: SparkSession, data_dir: str, report: dict | None = None) -> DataFrame:
-    """Rank-10 explicit ALS (20 rounds, regularization 1.0) on a seeded 80/20 split; test predictions."""
+    """Rank-10 explicit ALS (20 rounds, regularization 1.0) on a seeded 80/20 split; test predictions.
+
+    The factors explain what the offsets of user and movie leave of a rating.
+    """
     train, test = random_split(read_table(spark, data_dir, "movie_ratings"))
-    model = _als(10, 1.0, 20).fit(train)
-    pred = model.transform(test).select("user_id", "movie_id", "rating", F.col("prediction").cast("double"))
+    rest = checkpoint(with_offsets(train, train).withColumn("rating", F.col("rating") - F.col("offset")).drop("offset"))
+    scored = _als(10, 1.0, 20).fit(rest).transform(with_offsets(test, train))
+    pred = scored.select("user_id", "movie_id", "rating", (F.col("offset") + F.col("prediction")).alias("prediction"))
     if report is not None:
         report["test_rmse"] = _rmse(pred)
         report["scored_share"] = pred.count() / max(test.count(), 1)
