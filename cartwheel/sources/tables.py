@@ -25,6 +25,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "catalog_items": _schema(("item_id", _L), ("item_geohash", _S), ("item_category", _L)),
     "movie_ratings": _schema(("user_id", _L), ("movie_id", _L), ("rating", _D), ("rated_at", _L)),
+    "panel_ratings": _schema(("user_id", _L), ("movie_id", _L), ("rating", _D)),
     "movies": _schema(("movie_id", _L), ("title", _S), ("genres", _S)),
     "web_views": _schema(
         ("url", _S), ("status", _I), ("zip_code", _I), ("user_id", _L), ("view_time", _TS),
