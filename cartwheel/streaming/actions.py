@@ -35,10 +35,13 @@ def ingest_stream(raw: DataFrame, target: str, quarantine: str, checkpoint: str,
     )
 
 
-def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log files of ``data_dir`` as they appear; the target table's content afterwards."""
+def stream_ingest_actions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest the log files of ``data_dir`` as they appear; the target table's content afterwards.
+
+    Started again with the same ``out``, the job ingests only files that are new.
+    """
     use_utc(spark)
-    base = output_dir(spark, "stream_ingest_actions")
+    base = out or output_dir(spark, "stream_ingest_actions")
     for q in ingest_stream(table_stream(spark, data_dir, "user_actions"), f"{base}/table", f"{base}/quarantine",
                            f"{base}/checkpoint"):
         run_to_end(q)

@@ -17,6 +17,7 @@ from cartwheel.functions.text import hashtags, space_words
 from cartwheel.session import output_dir, use_utc
 from cartwheel.streaming.runner import (
     latest_snapshot,
+    merge_writer,
     partials_writer,
     read_batches,
     run_to_end,
@@ -50,49 +51,42 @@ def stream_word_count(spark: SparkSession, data_dir: str, window: str = "1 minut
     return sum_partials(parts, ["window_start", "word"], ["n"])
 
 
-def _snapshots(spark: SparkSession, stream: DataFrame, job: str, schema: str, out: str | None = None,
-               checkpoint: str | None = None) -> DataFrame:
-    base = output_dir(spark, job)
-    out = out or f"{base}/snapshots"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+def stream_running_word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Cumulative count per word over the whole stream, kept as state; keys never expire.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    run_to_end(start(stream, write, checkpoint, output_mode="update"))
-    return read_batches(spark, out, schema)
-
-
-def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative count per word over the whole stream, kept as state; keys never expire."""
+    Started again with the same ``out``, the job goes on with what is new.
+    """
+    out = out or output_dir(spark, "stream_running_word_count")
     counts = (
         table_stream(spark, data_dir, "posts").select(F.explode(space_words(F.col("text"))).alias("word"))
         .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     )
-    return latest_snapshot(_snapshots(spark, counts, "stream_running_word_count", "word string, n bigint"), ["word"])
+    run_to_end(start(counts, lambda batch, batch_id: write_batch(batch, f"{out}/snapshots", batch_id), f"{out}/checkpoint", output_mode="update"))
+    return latest_snapshot(read_batches(spark, f"{out}/snapshots", "word string, n bigint"), ["word"])
 
 
 def recoverable_word_count(stream: DataFrame, out: str, checkpoint: str, window: str = "1 minute") -> DataFrame:
     """Per-window word counts written to ``out``, resumable from ``checkpoint``.
 
-    The state store keeps each window's running counts; every batch writes
-    the rows it changed into its own folder, replacing that folder if the
-    batch runs again after a restart.  The answer keeps each (window, word)
-    from its latest batch, so every pair appears once.
+    The state store keeps each window's running counts; the rows that a batch
+    changes replace the older ones in ``out``, which is divided by the hour of the
+    window.  So the folder itself holds every (window, word) once, whenever the
+    job was stopped and restarted.
     """
     spark = stream.sparkSession
     counts = stream.select(
         F.window("posted_at", window).start.alias("window_start"), F.explode(space_words(F.col("text"))).alias("word")
     ).groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
-    snaps = _snapshots(spark, counts, "stream_recoverable_word_count", "window_start timestamp, word string, n bigint",
-                       out, checkpoint)
-    return latest_snapshot(snaps, ["window_start", "word"])
+    hour = F.floor(F.unix_seconds("window_start") / 3600)
+    run_to_end(start(counts, merge_writer(out, f"{out.rstrip('/')}-changes", ["window_start", "word"], hour), checkpoint, output_mode="update"))
+    return read_batches(spark, out, "window_start timestamp, word string, n bigint", "part").drop("part")
 
 
-def stream_recoverable_word_count(spark: SparkSession, data_dir: str, window: str = "1 minute") -> DataFrame:
+def stream_recoverable_word_count(spark: SparkSession, data_dir: str, window: str = "1 minute", out: str | None = None) -> DataFrame:
+    """Started again with the same ``out``, the job goes on with what is new."""
     use_utc(spark)
-    base = output_dir(spark, "stream_recoverable_word_count")
-    return recoverable_word_count(table_stream(spark, data_dir, "posts"), f"{base}/out", f"{base}/checkpoint", window)
+    out = out or output_dir(spark, "stream_recoverable_word_count")
+    return recoverable_word_count(table_stream(spark, data_dir, "posts"), f"{out}/counts", f"{out}/checkpoint", window)
 
 
 def stream_trending_tags(
@@ -153,18 +147,19 @@ def count_min_estimate(sketch: DataFrame, keys: DataFrame, key: str, depth: int,
 
 def stream_heavy_hitters(
     spark: SparkSession, data_dir: str, eps: float = 0.01, delta: float = 0.001, seed: int = 1, k: int = 10,
-    report: dict | None = None,
+    report: dict | None = None, out: str | None = None,
 ) -> DataFrame:
     """Most active posting users by Count-Min estimate, beside their exact counts.
 
     Each batch stores its sketch increments and its exact per-user counts;
     the sketch and the counts are merged by summing.  Estimates are taken
     for every user seen, so the top list is exact in membership up to the
-    sketch's error bound.
+    sketch's error bound.  Started again with the same ``out``, the job adds
+    what is new to its sketch.
     """
     use_utc(spark)
     depth, width = count_min_shape(eps, delta)
-    base = output_dir(spark, "stream_heavy_hitters")
+    base = out or output_dir(spark, "stream_heavy_hitters")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         users = batch.select("user_id").where(F.col("user_id").isNotNull())
@@ -177,7 +172,7 @@ def stream_heavy_hitters(
     est = count_min_estimate(sketch, exact, "user_id", depth, width, seed)
     scored = est.join(exact.withColumnRenamed("n", "exact"), "user_id")
     top = scored.orderBy(F.col("estimate").desc(), F.col("user_id").asc()).limit(k)
-    out = top.select(
+    listed = top.select(
         F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col("user_id").asc())).cast("int").alias("rank"),
         "user_id", "estimate", F.col("exact").cast("bigint"),
     )
@@ -187,13 +182,16 @@ def stream_heavy_hitters(
         report["per_batch_top"] = (
             per_batch.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).orderBy("batch_id", "r").collect()
         )
-    return out
+    return listed
+
 
+def stream_distinct_users(spark: SparkSession, data_dir: str, lg_k: int = 12, report: dict | None = None, out: str | None = None) -> DataFrame:
+    """Distinct posting users: a HyperLogLog sketch with 2^12 registers next to the exact number.
 
-def stream_distinct_users(spark: SparkSession, data_dir: str, lg_k: int = 12, report: dict | None = None) -> DataFrame:
-    """Distinct posting users: a HyperLogLog sketch with 2^12 registers next to the exact number."""
+    Started again with the same ``out``, the job adds what is new to its sketch.
+    """
     use_utc(spark)
-    base = output_dir(spark, "stream_distinct_users")
+    base = out or output_dir(spark, "stream_distinct_users")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         users = batch.select("user_id").where(F.col("user_id").isNotNull())
@@ -203,13 +201,13 @@ def stream_distinct_users(spark: SparkSession, data_dir: str, lg_k: int = 12, re
     run_to_end(start(table_stream(spark, data_dir, "posts"), write, f"{base}/checkpoint"))
     sketches = read_batches(spark, f"{base}/sketch", "sketch binary")
     users = read_batches(spark, f"{base}/users", "user_id bigint")
-    est = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("bigint").alias("estimate"))
-    exact = users.agg(F.count_distinct("user_id").alias("exact"))
+    error = ((F.col("estimate") / F.nullif(F.col("exact"), F.lit(0)) - 1) * 100.0).alias("error_pct")
     if report is not None:
-        report["per_batch"] = sketches.select("batch_id", F.hll_sketch_estimate("sketch").alias("estimate")).collect()
-    return est.crossJoin(exact).select(
-        "estimate", "exact", ((F.col("estimate") / F.col("exact") - 1) * 100.0).alias("error_pct")
-    )
+        estimates = sketches.select("batch_id", F.hll_sketch_estimate("sketch").cast("bigint").alias("estimate"))
+        exact = users.groupBy("batch_id").agg(F.count(F.lit(1)).alias("exact"))
+        report["per_batch"] = estimates.join(exact, "batch_id").select("batch_id", "estimate", "exact", error).orderBy("batch_id").collect()
+    whole = sketches.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), F.lit(0)).cast("bigint").alias("estimate"))
+    return whole.crossJoin(users.agg(F.count_distinct("user_id").alias("exact"))).select("estimate", "exact", error)
 
 
 # ---------------------------------------------------------------- several sources, logs

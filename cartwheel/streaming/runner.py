@@ -8,7 +8,8 @@ Two sink patterns give exactly-once results across restarts:
   arrives and no state is kept between batches.
 * **Snapshots**: a stateful aggregation (state store, checkpointed) emits
   updated rows per batch into the same layout; the answer keeps each key's
-  row from the latest batch.
+  row from the latest batch.  ``merge_writer`` keeps a table that holds each
+  key once, by replacing the parts of it that a batch changes.
 
 Batch boundaries are recorded in the checkpoint's offset log, so a restarted
 query replays the same batches and rewrites the same folders.
@@ -18,9 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from cartwheel.sources.tables import SCHEMAS
 
@@ -57,6 +59,26 @@ def partials_writer(out: str, aggregate: Callable[[DataFrame, int], DataFrame]):
     return run
 
 
+def merge_writer(out: str, changes: str, keys: Sequence[str], part: Column):
+    """Keep in ``out`` each key's latest row, once, from a stream of updated rows.
+
+    The table is divided by ``part``, a whole number made from the keys.  Each
+    batch is logged in its own folder of ``changes``; then the parts it touches
+    are worked out anew from the log and replaced.  A batch that was cut off
+    anywhere does the same again when it is re-run.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, rows = batch.sparkSession, batch.withColumn("part", part.cast("bigint"))
+        rows.write.mode("overwrite").partitionBy("part").parquet(f"{changes}/batch_id={batch_id}")
+        log = spark.read.schema(rows.schema.add("batch_id", LongType())).parquet(changes).where(F.col("batch_id") <= batch_id)
+        touched = log.where(F.col("batch_id") == batch_id).select("part").distinct()
+        merged = latest_snapshot(log.join(touched, "part", "left_semi"), keys)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(out)
+
+    return run
+
+
 def start(
     stream: DataFrame, fn, checkpoint: str, name: str | None = None, output_mode: str = "append",
     available_now: bool = True, processing_time: str | None = None,
@@ -78,14 +100,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
-    """All batch folders written so far (empty frame of ``schema`` when none)."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/batch_id=*")
+def read_batches(spark: SparkSession, out: str, schema: str | None = None, folders: str = "batch_id") -> DataFrame:
+    """All batch folders written so far, or those of another name (empty frame of ``schema`` when none)."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{folders}=*")
     files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.globStatus(pattern):
         if schema is None:
             raise FileNotFoundError(out)
-        return spark.createDataFrame([], schema + ", batch_id int")
+        return spark.createDataFrame([], f"{schema}, {folders} int")
     return spark.read.parquet(out)
 
 

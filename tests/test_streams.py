@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans.behavior import validate_actions
 from cartwheel.sources.tables import SCHEMAS
+from cartwheel.streaming import actions, learners, posts
 from cartwheel.streaming.actions import ingest_stream
 from cartwheel.streaming.posts import recoverable_word_count
 from cartwheel.streaming.runner import folder_stream, partials_writer, read_batches, run_to_end, start, sum_partials
@@ -20,6 +24,10 @@ def _drop_file(spark, folder, table, rows, i):
     spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i}")
 
 
+def _add_file(spark, folder, table, rows):
+    spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
 def _views(i):
     # made-up page views; the last row of each file is late by twenty seconds
     rows = [(f"/p{(i + j) % 3}", 200 if j % 4 else 404, j % 5, j, T0 + dt.timedelta(seconds=10 * i + j)) for j in range(8)]
@@ -61,7 +69,8 @@ def test_recoverable_word_count_restart_gives_each_window_once(spark, tmp_path):
     _drop_file(spark, src, "posts", _posts(2), 2)
     got = recoverable_word_count(folder_stream(spark, f"{src}/*", "posts"), out, cp)
     rows = got.collect()
-    assert len(rows) == len({(r.window_start, r.word) for r in rows})
+    # the folder itself holds each pair once
+    assert spark.read.parquet(out).count() == len(rows) == len({(r.window_start, r.word) for r in rows})
     everything = spark.read.schema(SCHEMAS["posts"]).parquet(f"{src}/*")
     want = (
         everything.select(F.window("posted_at", "1 minute").start.alias("w"), F.explode(F.split("text", " ")).alias("word"))
@@ -90,23 +99,68 @@ def test_ingest_stream_exactly_once_across_restart(spark, tmp_path):
     assert spark.read.parquet(quarantine).count() == bad.count() == 3
 
 
-def test_stream_linear_regression_matches_numpy(spark, sf0001):
-    import math
-
-    import duckdb
-    import numpy as np
-
-    from cartwheel.streaming.learners import stream_linear_regression
-
-    got = {r.vec_id: r.prediction for r in stream_linear_regression(spark, sf0001, iterations=20).collect()}
-    rows = duckdb.sql(
-        f"SELECT vec_id, embedding, label FROM '{sf0001}/embeddings.parquet' WHERE embedding IS NOT NULL AND label IS NOT NULL"
-    ).fetchall()
-    x = np.array([[0.0 if v is None else v for v in e] for _, e, _ in rows])
-    y = np.array([float(lab) for *_, lab in rows])
+def _vectors(i):
+    # made-up vectors around two points; later files hold longer ones
+    return [(100 * i + j, [float(j % 2) * 10 + j / 50, None if j == 3 else 1.0] + [0.5] * i, j % 2) for j in range(30)]
+
+
+def test_learners_resume_and_never_judge_what_they_learned(spark, tmp_path):
+    for name, job in (("kmeans", learners.stream_kmeans), ("linear", learners.stream_linear_regression)):
+        src, out = str(tmp_path / name / "src"), str(tmp_path / name / "out")
+        _add_file(spark, src, "embeddings", _vectors(0))
+        first = {r["vec_id"] for r in job(spark, src, out=out).collect()}
+        model = learners.read_model(spark, f"{out}/model")
+        assert {r["vec_id"] for r in job(spark, src, out=out).collect()} == first  # nothing new
+        assert learners.read_model(spark, f"{out}/model") == model
+        _add_file(spark, src, "embeddings", _vectors(1))
+        judged = job(spark, src, out=out).collect()
+        everything = spark.read.parquet(f"{src}/embeddings.parquet")
+        left = {r["vec_id"] for r in everything.where(~learners._to_learn(0.8)).collect()}
+        assert len(judged) == len(left) and {r["vec_id"] for r in judged} == left and 0 < len(left) < 30
+        assert all(r[-1] is not None for r in judged)
+
+
+def test_centres_are_the_means_of_the_points_learned(spark, sf0001, tmp_path):
+    labels = learners.stream_kmeans(spark, sf0001, k=3, out=str(tmp_path)).collect()
+    model = sorted(learners.read_model(spark, f"{tmp_path}/model"), key=lambda r: r["cluster"])
+    table = spark.read.parquet(f"{sf0001}/embeddings.parquet").where("embedding IS NOT NULL")
+    fill = lambda rows: np.array([[x or 0.0 for x in r["embedding"]] for r in rows])
+    learned = fill(table.where(learners._to_learn(0.8)).collect())
+    nearest = ((learned[:, None] - np.random.default_rng(42).standard_normal((3, learned.shape[1]))) ** 2).sum(axis=2).argmin(axis=1)
+    for r in model:
+        if r["weight"]:
+            assert np.allclose(r["centre"], learned[nearest == r["cluster"]].mean(axis=0))
+    centres, others = np.array([r["centre"] for r in model]), {r["vec_id"]: fill([r])[0] for r in table.collect()}
+    for r in labels:
+        distances = ((centres - others[r["vec_id"]]) ** 2).sum(axis=1)
+        assert r["cluster"] == distances.argmin() and r["distance_sq"] == pytest.approx(distances.min(), abs=1e-6)
+
+
+def test_linear_weights_match_numpy(spark, sf0001):
+    got = {r.vec_id: r.prediction for r in learners.stream_linear_regression(spark, sf0001, iterations=20).collect()}
+    table = spark.read.parquet(f"{sf0001}/embeddings.parquet").where("embedding IS NOT NULL").withColumn("learn", learners._to_learn(0.8)).collect()
+    x = np.array([[v or 0.0 for v in r["embedding"]] for r in table])
+    used = np.array([r["learn"] and r["label"] is not None for r in table])
+    y = np.array([float(r["label"] or 0) for r in table])
     w = np.zeros(x.shape[1])
     for i in range(1, 21):
-        w = w - (0.1 / math.sqrt(i)) * x.T @ (x @ w - y) / len(y)
-    want = x @ w
-    assert len(got) == len(rows)
-    assert max(abs(got[r[0]] - want[k]) for k, r in enumerate(rows)) < 1e-9
+        w = w - (0.1 / math.sqrt(i)) * x[used].T @ (x[used] @ w - y[used]) / used.sum()
+    want = {r["vec_id"]: p for r, p in zip(table, x @ w) if not r["learn"]}
+    assert got.keys() == want.keys() and max(abs(got[i] - want[i]) for i in want) < 1e-9
+
+
+def test_sketches_and_ingest_go_on_where_they_stopped(spark, tmp_path):
+    src = str(tmp_path / "src")
+    jobs = (posts.stream_heavy_hitters, posts.stream_distinct_users, posts.stream_running_word_count, posts.stream_recoverable_word_count)
+    for i in range(2):
+        _add_file(spark, src, "posts", [(*p[:1], p[1] + i, *p[2:]) for p in _posts(i)])
+        resumed = [sorted(map(tuple, job(spark, src, out=f"{tmp_path}/{job.__name__}").collect())) for job in jobs]
+    assert resumed == [sorted(map(tuple, job(spark, src).collect())) for job in jobs]
+    assert resumed[1] == [(4, 4, 0.0)]
+    report = {}
+    posts.stream_distinct_users(spark, src, report=report, out=f"{tmp_path}/stream_distinct_users")
+    assert [tuple(r)[1:] for r in report["per_batch"]] == [(3, 3, 0.0), (3, 3, 0.0)]
+    t = dt.datetime(2014, 12, 1, 5)
+    for i in range(2):
+        _add_file(spark, src, "user_actions", [(i, 7, 1, None, 3, "2014-12-01 05", t)])
+        assert actions.stream_ingest_actions(spark, src, out=f"{tmp_path}/ingest").count() == i + 1
