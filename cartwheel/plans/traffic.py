@@ -1,11 +1,12 @@
-"""Batch views of the page-view table joined with registered users."""
+"""Page views of the web-traffic table: by registered user, by url, and cut into visits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.relational import cogroup
+from cartwheel.session import checkpoint, use_utc
 from cartwheel.sources.tables import read_table
 
 
@@ -44,3 +45,44 @@ FROM keys k"""
 USER_URL_GRID_SQL = """
 SELECT u.user_id, p.url, (SELECT count(*) FROM web_views v WHERE v.user_id = u.user_id AND v.url = p.url) AS views
 FROM (SELECT DISTINCT user_id FROM site_users) u, (SELECT DISTINCT url FROM web_views WHERE url IS NOT NULL) p"""
+
+
+def visits_of(views: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Cut each user's views into visits that more than ``gap_seconds`` of silence separate.
+
+    Views whose time falls into the same slot of ``gap_seconds`` always belong
+    together.  So a user's views are first reduced to one row per slot, in any
+    number of tasks, and only these few rows are put in order.
+    """
+    at = F.unix_micros("view_time")
+    gap = gap_seconds * 1_000_000
+    urls = checkpoint(
+        views.groupBy("user_id", F.floor(at / gap).alias("slot"), "url").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"))
+    )
+    # of several urls at the same time, the smallest
+    ends = F.min(F.struct("first", "url")).alias("entry"), F.min(F.struct(-F.col("last"), "url")).alias("exit")
+    slots = urls.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    new = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
+    slots = slots.withColumn("start", F.when(new, F.col("first"))).withColumn("start", F.last("start", ignorenulls=True).over(in_time))
+    starts = slots.select(F.col("user_id").alias("_user"), F.col("slot").alias("_slot"), "start")
+    visits = urls.join(starts, F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("slot") == F.col("_slot")))
+    per_url = visits.groupBy("user_id", "start", "url").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return per_url.groupBy("user_id", "start").agg(F.max("last").alias("end"), F.sum("n").alias("n_views"), F.count("url").alias("n_urls"), *ends).select(
+        "user_id", F.timestamp_micros("start").alias("visit_start"), F.timestamp_micros("end").alias("visit_end"), "n_views", "n_urls",
+        F.col("entry.url").alias("entry_url"), F.col("exit.url").alias("exit_url"),
+    )
+
+
+def web_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    use_utc(spark)
+    return visits_of(read_table(spark, data_dir, "web_views"), gap_seconds)
+
+
+WEB_VISITS_SQL = """
+WITH s AS (SELECT *, CASE WHEN view_time - lag(view_time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+           FROM web_views WINDOW w AS (PARTITION BY user_id ORDER BY view_time)),
+v AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY view_time ROWS UNBOUNDED PRECEDING) AS visit FROM s)
+SELECT user_id, min(view_time) AS visit_start, max(view_time) AS visit_end, count(*) AS n_views, count(DISTINCT url) AS n_urls,
+       first(url ORDER BY view_time, url) AS entry_url, first(url ORDER BY view_time DESC, url) AS exit_url
+FROM v GROUP BY user_id, visit"""
