@@ -1,8 +1,8 @@
 """Turn reply trees into training conversations with a loss mask.
 
-Messages that answer each other form trees.  Self-joins walk from the roots to
-the leaves, the best-scored branches of each tree are chosen, and each becomes
-one text.  Control strings mark the turns; where a message holds such a string
+Messages that answer each other form trees.  Self-joins find all paths between
+roots and leaves, the best-scored branches of each tree are chosen, and each
+becomes one text.  Control strings mark the turns; where a message holds such a string
 itself it is escaped, so the text can always be read back.
 """
 
@@ -50,30 +50,41 @@ class Template:
         )
 
 
-def branches(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: root, path (message ids in order) and score (the mean of the path).
+def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+    """The messages of the ``per_tree`` best paths from root to leaf of each tree: root, rank, turn (from 0) and at (the message).
 
-    ``messages`` has unique ids; a message whose parent is null or missing is a
-    root.  Messages that only answer each other in a circle have no root and
+    A path counts by the mean ``score`` of its messages, then by the id of its last
+    one.  ``messages`` has unique ids; a message whose parent is null or missing is
+    a root.  Messages that only answer each other in a circle have no root and
     belong to no path.
+
+    Each self-join doubles how far a message looks towards its root, so trees of
+    any depth take a number of rounds that is its logarithm.  The same jumps then
+    lead from the chosen leaves back over all messages above them.
     """
-    nodes = checkpoint(messages.select("id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
-    inner = nodes.select(F.col("parent_id").alias("inner_id")).where("inner_id is not null").distinct()
-    nodes = checkpoint(nodes.join(inner, F.col("id") == F.col("inner_id"), "left").withColumn("leaf", F.col("inner_id").isNull()).drop("inner_id"))
-    replies = nodes.select(F.col("parent_id").alias("to"), F.col("id").alias("next"), F.col("score").alias("more"), F.col("leaf").alias("next_leaf"))
-    roots = nodes.join(nodes.select(F.col("id").alias("known")), F.col("parent_id") == F.col("known"), "left_anti")
-    front = roots.select(F.col("id").alias("root"), F.col("id").alias("last"), F.array("id").alias("path"), "score", "leaf")
-    done = front.where("leaf")
-    front = checkpoint(front.where("not leaf"))
-    while not front.isEmpty():
-        front = checkpoint(
-            front.join(replies, F.col("last") == F.col("to")).select(
-                "root", F.col("next").alias("last"), F.concat("path", F.array("next")).alias("path"), (F.col("score") + F.col("more")).alias("score"), F.col("next_leaf").alias("leaf")
-            )
+    known = messages.select(F.col("id").alias("jump"))
+    near = messages.select("id", F.col("parent_id").alias("jump"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    found = near.join(known, "jump", "left_semi").select("id", "jump", "total")
+    roots = near.join(known, "jump", "left_anti").select("id", F.lit(None).cast(messages.schema["id"].dataType).alias("jump"), "total")
+    # ``jump`` lies 2^k messages above, ``top`` is the last message before it, total and n sum up what lies between
+    steps = [checkpoint(found.unionByName(roots).select("id", "jump", F.col("id").alias("top"), "total", F.lit(1).cast("bigint").alias("n")))]
+    size = steps[0].count()
+    while 1 << (len(steps) - 1) <= size and not steps[-1].where("jump is not null").isEmpty():
+        above = steps[-1].select(F.col("id").alias("to"), F.col("jump").alias("_jump"), F.col("top").alias("_top"), F.col("total").alias("_total"), F.col("n").alias("_n"))
+        further = steps[-1].where("jump is not null").join(above, F.col("jump") == F.col("to")).select(
+            "id", F.col("_jump").alias("jump"), F.col("_top").alias("top"), (F.col("total") + F.col("_total")).alias("total"), (F.col("n") + F.col("_n")).alias("n")
         )
-        done = done.union(front.where("leaf"))
-        front = front.where("not leaf")
-    return done.select("root", "path", (F.col("score") / F.size("path")).alias("score"))
+        steps.append(checkpoint(further.unionByName(steps[-1].where("jump is null"))))
+    inner = messages.select(F.col("parent_id").alias("id"))
+    leaves = steps[-1].where("jump is null").join(inner, "id", "left_anti")
+    order = Window.partitionBy("top").orderBy(F.desc(F.col("total") / F.col("n")), "id")
+    turns = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_tree).select(F.col("top").alias("root"), "rank", (F.col("n") - 1).alias("turn"), F.col("id").alias("at"))
+    for k in range(len(steps) - 2, -1, -1):
+        jumps = steps[k].where("jump is not null").select(F.col("id").alias("from"), "jump")
+        here, there = F.struct("turn", "at"), F.struct((F.col("turn") - (1 << k)).alias("turn"), F.col("jump").alias("at"))
+        both = F.array_compact(F.array(here, F.when(F.col("jump").isNotNull(), there)))
+        turns = turns.join(jumps, F.col("at") == F.col("from"), "left").select("root", "rank", F.explode(both).alias("t")).select("root", "rank", "t.*")
+    return turns
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1, template: Template = Template(), learn_from: str = "assistant") -> DataFrame:
@@ -83,16 +94,15 @@ def format_conversations(messages: DataFrame, per_tree: int = 1, template: Templ
     are not used.  Ids may be of any type that can be compared.  A null role or
     text counts as empty and a null score as 0.  Of rows that repeat an id one
     is taken; rows without an id are left out.  Branches of equal score are
-    ranked by their ids.  Returns root, rank, n_turns, text and loss: the
+    ranked by the id of their last message.  Returns root, rank, n_turns, text and loss: the
     intervals of ``text``, in characters, that hold what ``learn_from`` says.
     """
     row = F.struct("parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.col("score").cast("double").alias("score"))
     unique = messages.where("id is not null").groupBy("id").agg(F.max(row).alias("m")).select("id", "m.*")
-    order = Window.partitionBy("root").orderBy(F.desc("score"), "path")
-    chosen = branches(unique).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_tree)
+    unique = checkpoint(unique)
     head = F.concat(F.lit(template.start), template.escaped(F.col("role")), F.lit(template.then))
     turns = (
-        chosen.select("root", "rank", F.posexplode("path").alias("turn", "at"))
+        best_branches(unique, per_tree)
         .join(unique.select("id", "role", head.alias("head"), template.escaped(F.col("text")).alias("body")), F.col("at") == F.col("id"))
         .withColumn("size", F.char_length("head") + F.char_length("body") + len(template.end))
     )

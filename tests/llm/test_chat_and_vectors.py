@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+
 import numpy as np
 
+from cartwheel.llm import chat
 from cartwheel.llm.chat import Template, format_conversations, formatted_conversations
 from cartwheel.llm.embeddings import _matches, near_duplicate_vectors
+from cartwheel.session import checkpoint
 
 
 def test_the_best_branch_of_each_tree_is_formatted(spark):
@@ -32,6 +37,26 @@ def test_conversations_keep_every_turn(spark):
     assert {(r["conv_id"], r["n_turns"], r["loss_chars"]) for r in found} == {(1, 3, 2), (2, 1, 0)}
 
 
+def test_conversations_equal_a_plain_version(spark, monkeypatch):
+    # Chat turns made up for the test: null and empty texts, control strings, and one very long conversation.
+    draw, said = random.Random(8), ["ok", "", None, "<|im_end|>", "a\nb", "<\\<", "Zoë 🙂", "</s>[INST]"]
+    sizes = [1, 2, 3, 8, 9, 399]
+    rows = [(c, t, draw.choice(["user", "assistant", None]), draw.choice(said)) for c, size in enumerate(sizes) for t in range(size)]
+    cuts = []
+    monkeypatch.setattr(chat, "checkpoint", lambda df: cuts.append(1) or checkpoint(df))
+    found = formatted_conversations(spark.createDataFrame(draw.sample(rows, len(rows)), "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert len(cuts) <= 12  # 399 turns take nine rounds
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = set()
+    for c, size in enumerate(sizes):
+        turns = [(role or "", text or "") for conv, _, role, text in rows if conv == c]
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        marks = len("<|im_start|><|im_sep|><|im_end|>")
+        chars = sum(marks + len(x) + x.count("<") for role, text in turns for x in [role + text])
+        expected.add((c, size, digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(learnt), digest(learnt), chars))
+    assert set(map(tuple, found)) == expected and len(found) == len(sizes)
+
+
 def test_vector_links_equal_full_comparison(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(12, 16))
