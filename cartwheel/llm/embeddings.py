@@ -16,6 +16,8 @@ from cartwheel.sources.tables import table_path
 
 #: Float32 similarities are off by less; what lies this close below the threshold is verified too.
 _SLACK = 1e-4
+#: Blocks of queries that a copy of a search graph serves.
+_STRIP = 8
 _AUDITED = 48
 
 
@@ -154,7 +156,12 @@ def near_duplicate_vectors(
     blocks = placed.groupBy("label", "dim", "block").applyInArrow(
         lambda t: _pack(t, "block", False), "label bigint, dim int, block int, block_data binary"
     )
-    met = blocks.join(shards, ["label", "dim"]).groupBy("label", "dim", "block", "shard")
+    # a task takes one shard and a strip of blocks, so a large label is the work of many tasks
+    parts = sizes.select("label", "dim", F.ceil(F.col("n") / shard_size).cast("int").alias("shards"), F.ceil(F.col("n") / (block_size * _STRIP)).cast("int").alias("strips"))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    queries = blocks.join(parts, ["label", "dim"]).select("label", "dim", "block", "block_data", F.expr("block % strips").alias("strip"), each("shards").alias("shard"))
+    graphs = shards.join(parts, ["label", "dim"]).select("label", "dim", "shard", "shard_data", each("strips").alias("strip"))
+    met = queries.join(graphs, ["label", "dim", "shard", "strip"]).groupBy("label", "dim", "shard", "strip", "block")
     found = checkpoint(met.applyInArrow(lambda t: _search(t, threshold, recall), "node bigint, linked bigint, n_links bigint"))
     groups = components_of(found.where("node != linked").select(F.col("node").alias("src"), F.col("linked").alias("dst")))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("found"))
