@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.xml import extract_targets
 from cartwheel.operators.iterate import iterate
+from cartwheel.operators.partitioning import bucketed
 from cartwheel.session import checkpoint
 from cartwheel.sources.tables import read_table
 
@@ -40,7 +41,7 @@ def article_ranks(links: DataFrame, n: int, rounds: int = 10, a: float = 0.15) -
     Only titles that receive something hold a rank after a round:
     a/n + (1 - a) * received.
     """
-    edges = checkpoint(_link_rows(links))
+    edges = bucketed(_link_rows(links), "title")
     start = links.select("title").distinct().withColumn("rank", F.lit(1.0 / n))
 
     def step(ranks: DataFrame, _i: int) -> DataFrame:
@@ -69,11 +70,12 @@ def superstep_ranks(links: DataFrame, supersteps: int = 10) -> DataFrame:
     verts = checkpoint(links.select("title").distinct())
     n = verts.count()
     outdeg = links.groupBy("title").agg(F.sum("n_links").alias("_out"))
-    edges = checkpoint(
+    edges = bucketed(
         links.where(F.col("n_links") > 0)
         .select("title", F.explode("targets").alias("target"))
         .join(outdeg, "title")
-        .join(verts.select(F.col("title").alias("target")), "target", "left_semi")
+        .join(verts.select(F.col("title").alias("target")), "target", "left_semi"),
+        "title",
     )
 
     def step(ranks: DataFrame, _i: int) -> DataFrame:
