@@ -247,7 +247,7 @@ def als_explicit(spark: SparkSession, data_dir: str, report: dict | None = None)
     train, test = random_split(read_table(spark, data_dir, "movie_ratings"))
     rest = checkpoint(with_offsets(train, train).withColumn("rating", F.col("rating") - F.col("offset")).drop("offset"))
     scored = _als(10, 1.0, 20).fit(rest).transform(with_offsets(test, train))
-    pred = scored.select("user_id", "movie_id", "rating", (F.col("offset") + F.col("prediction")).alias("prediction"))
+    pred = scored.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating", (F.col("offset") + F.col("prediction")).alias("prediction"))
     if report is not None:
         report["test_rmse"] = _rmse(pred)
         report["scored_share"] = pred.count() / max(test.count(), 1)
@@ -259,7 +259,7 @@ def als_implicit(spark: SparkSession, data_dir: str, report: dict | None = None)
     train, test = random_split(read_table(spark, data_dir, "movie_ratings"))
     model = _als(10, 1.0, 20, implicit=True).fit(train.withColumn("rating", F.col("rating") - 2.5))
     pred = model.transform(test).select(
-        "user_id", "movie_id",
+        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
         F.when(F.col("rating") > 2.5, 1.0).otherwise(0.0).alias("label"),
         F.least(F.greatest(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(1.0)).alias("prediction"),
     )
