@@ -164,7 +164,7 @@ def _vocabulary(content: bytes) -> BytePairs:
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> PieceEncoder:
     """One encoder per worker process: what it has learnt serves the tasks that follow."""
-    return PieceEncoder(_vocabulary(content).encode_pieces, limit=250_000)
+    return PieceEncoder(_vocabulary(content).encode_pieces, limit=250_000, together=1 << 18)
 
 
 def _converted(frame: DataFrame, source: str, made: Sequence[str], rank_file: str | Path, convert) -> DataFrame:

@@ -23,18 +23,19 @@ class PieceEncoder:
     """Encodes texts with the help of ``encode``, which turns new pieces into bytes.
 
     At most about ``limit`` pieces are remembered; then the memory starts anew.
+    New pieces of about ``together`` characters of text are encoded together.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000):
-        self._encode, self._limit, self._known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000, together: int = 1 << 20):
+        self._encode, self._limit, self._size, self._known = encode, limit, together, {}
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The encoded texts, in order; new pieces of about 250,000 characters of text are encoded together."""
+        """The encoded texts, in order."""
         group, size = [], 0
         for text in texts:
             group.append(_PIECE.findall(text or ""))
             size += len(text or "")
-            if size > 1 << 18:
+            if size > self._size:
                 yield from self._together(group)
                 group, size = [], 0
         yield from self._together(group)
