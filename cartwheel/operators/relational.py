@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.operators.sampling import positional_index
+
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_name: str = "left", right_name: str = "right") -> DataFrame:
@@ -31,6 +33,19 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     )
 
 
+def zip_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair the rows of two tables by their position, however either is partitioned; column names must differ.
+
+    Both are numbered in storage order without leaving their partitions, and
+    joined on the number.  Tables of different length raise an error.
+    """
+    a, b = (positional_index(df).drop("_s", "_n") for df in (left, right))
+    sizes = a.count(), b.count()
+    if sizes[0] != sizes[1]:
+        raise ValueError(f"{sizes[0]} and {sizes[1]} rows do not pair up")
+    return a.join(b, "_idx").drop("_idx")
+
+
 def ordered_list(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], name: str) -> DataFrame:
     """Per key, the values in the given order as one list (partial lists merge map-side)."""
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(value).alias("_v")]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import row_index, top_k
-from cartwheel.operators.relational import cogroup, salted_count
+from cartwheel.operators.relational import cogroup, salted_count, zip_rows
 from cartwheel.operators.sampling import draw_with_replacement, sample_by_key_with_replacement, take_sample
 from cartwheel.plans.logs import pipe_through
 from cartwheel.plans.products import bytes_to_long, long_to_bytes
@@ -76,3 +77,12 @@ def test_cell_values_round_trip(spark):
     back = df.select("q", bytes_to_long(long_to_bytes(F.col("q"))).alias("b")).collect()
     assert all(r.q == r.b for r in back)
     assert df.select(F.hex(long_to_bytes(F.lit(-2)))).first()[0] == "FFFFFFFFFFFFFFFE"
+
+
+def test_rows_pair_up_by_position_across_partitionings(spark):
+    left = spark.range(100, numPartitions=7).selectExpr("id AS a")
+    right = spark.range(100, 200, numPartitions=3).selectExpr("id AS b")
+    assert sorted(map(tuple, zip_rows(left, right).collect())) == [(i, 100 + i) for i in range(100)]
+    assert zip_rows(left.limit(0), right.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="100 and 99"):
+        zip_rows(left, right.where("b < 199"))
