@@ -25,29 +25,38 @@ def _poisson_cdf(mean: float, tail: float = 1e-15) -> list[float]:
     cdf, total, k = [], p, 0
     while True:
         cdf.append(min(total, 1.0))
-        if 1.0 - total < tail or k > 1000:
+        if k > mean and (1.0 - total < tail or p < tail):
             return cdf
         k += 1
         p *= mean / k
         total += p
 
 
+def _poisson(mean: float, seed: int) -> Column:
+    """A Poisson count per row: the place of one uniform draw among the cumulative probabilities.
+
+    A large mean, whose probabilities would vanish in floating point, is the sum
+    of several draws with a smaller one.
+    """
+    parts = max(1, math.ceil(mean / 200))
+    cdf = F.array(*[F.lit(x) for x in _poisson_cdf(mean / parts)])
+    # the draws are array elements, so that each is made once and not anew for every comparison
+    draws = F.array(*[F.rand(seed + 7907 * i) for i in range(parts)])
+    counts = F.transform(draws, lambda u: F.size(F.filter(cdf, lambda c: c < u)))
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
 def poisson_draws(rate: Column | float, rates: Mapping | None = None, key: Column | None = None, seed: int = 0) -> Column:
-    """A Poisson(rate) count per row from one uniform draw, by inverting the CDF.
+    """A Poisson(rate) count per row.
 
-    With ``rates`` the rate depends on ``key``: one CDF array per distinct
-    rate is built on the driver (a handful of numbers), chosen per row by key.
+    With ``rates`` the rate depends on ``key``; a key without a rate is never drawn.
     """
-    u = F.rand(seed)
     if rates is None:
-        cdf = F.array(*[F.lit(x) for x in _poisson_cdf(float(rate))])
-    else:
-        cdf = None
-        for k, r in rates.items():
-            arr = F.array(*[F.lit(x) for x in _poisson_cdf(float(r))])
-            cdf = F.when(key == F.lit(k), arr) if cdf is None else cdf.when(key == F.lit(k), arr)
-        cdf = cdf.otherwise(F.array(F.lit(1.0)))
-    return F.size(F.filter(cdf, lambda c: c < u))
+        return _poisson(float(rate), seed)
+    drawn = F.lit(0)
+    for k, r in rates.items():
+        drawn = F.when(key == F.lit(k), _poisson(float(r), seed)).otherwise(drawn)
+    return drawn
 
 
 def sample_fraction(df: DataFrame, fraction: float, with_replacement: bool = False, seed: int = 0) -> DataFrame:

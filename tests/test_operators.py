@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import row_index, top_k
 from cartwheel.operators.relational import cogroup, salted_count, zip_rows
-from cartwheel.operators.sampling import draw_with_replacement, sample_by_key_with_replacement, take_sample
+from cartwheel.operators.sampling import draw_with_replacement, poisson_draws, sample_by_key_with_replacement, take_sample
 from cartwheel.plans.logs import pipe_through
 from cartwheel.plans.products import bytes_to_long, long_to_bytes
 
@@ -56,6 +56,13 @@ def test_stratified_draws_are_exact_per_key(spark):
     assert {r.g: r["count"] for r in got} == sizes
 
 
+@pytest.mark.parametrize("mean", [0.5, 5.0, 900.0])
+def test_poisson_counts_have_equal_mean_and_variance(spark, mean):
+    k = poisson_draws(mean, seed=3).alias("k")
+    found = spark.range(20_000).select(k).agg(F.avg("k").alias("mean"), F.var_samp("k").alias("variance")).first()
+    assert found["mean"] == pytest.approx(mean, rel=0.05) and found["variance"] == pytest.approx(mean, rel=0.08)
+
+
 def test_poisson_sample_rates(spark):
     df = spark.range(0, 20000).select("id", (F.col("id") % 2).alias("g"))
     got = {r.g: r["count"] for r in sample_by_key_with_replacement(df, "g", {0: 0.1, 1: 1.5}, 5).groupBy("g").count().collect()}
