@@ -28,15 +28,13 @@ def link_targets(body: str | None) -> list[str]:
     except ET.ParseError:
         return []
     found: list[str] = []
-
-    def walk(elem, inside_link: bool) -> None:
+    ahead = [(root, False)]
+    while ahead:
+        elem, inside_link = ahead.pop()
         if inside_link and elem.tag == "target":
             found.append("".join(elem.itertext()))
         inside = inside_link or elem.tag == "link"
-        for child in elem:
-            walk(child, inside)
-
-    walk(root, False)
+        ahead.extend((child, inside) for child in reversed(elem))
     return found
 
 

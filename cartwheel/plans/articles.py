@@ -1,4 +1,4 @@
-"""Article link extraction and the two article PageRank forms.
+"""Article link extraction, the link audit and the two article PageRank forms.
 
 An article dump row is a title and an XML body whose ``<link><target>``
 elements name other articles.  Ranks live in a per-title table; each round
@@ -7,13 +7,15 @@ is one join of the exploded link table with it and one grouped sum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.xml import extract_targets
 from cartwheel.operators.iterate import iterate
 from cartwheel.operators.partitioning import bucketed
-from cartwheel.session import checkpoint
+from cartwheel.session import checkpoint, output_dir
 from cartwheel.sources.tables import read_table
 
 
@@ -95,3 +97,63 @@ def superstep_ranks(links: DataFrame, supersteps: int = 10) -> DataFrame:
 def article_pagerank_supersteps(spark: SparkSession, data_dir: str, supersteps: int = 10) -> DataFrame:
     links = checkpoint(article_links(read_table(spark, data_dir, "article_dump")))
     return superstep_ranks(links, supersteps)
+
+
+# ---------------------------------------------------------------- link audit
+
+def click_depths(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Fewest links from any title of ``start`` to each title that can be reached: title, depth.
+
+    Each round follows only the links of the titles found in the round before.
+    """
+    edges = bucketed(edges, "title")
+    found = newest = checkpoint(start.select("title", F.lit(0).alias("depth")))
+    depth = 0
+    while not newest.isEmpty():
+        depth += 1
+        targets = edges.join(newest, "title", "left_semi").select(F.col("target").alias("title")).distinct()
+        newest = checkpoint(targets.join(found, "title", "left_anti").withColumn("depth", F.lit(depth)))
+        found = found.unionByName(newest)
+        if depth % 10 == 0:  # one table instead of a union that grows with the depth
+            found = checkpoint(found)
+    return found
+
+
+def link_audit(dump: DataFrame, out: str, start: Sequence[str] | None = None, hubs: int = 10) -> DataFrame:
+    """One row per title: its distinct targets, how many are dead, how many articles link to it, and its depth.
+
+    A target is dead if no article has its title.  Depth counts the links to
+    follow from the titles ``start``, by default the ``hubs`` titles that most
+    other articles link to; it is null where no path leads.  Writes each dead
+    link once to ``out``/dead_links (title, target), and the numbers of dead
+    links, of articles without links to them and of unreachable ones to
+    ``out``/report.  Rows without a title are no article.
+    """
+    spark = dump.sparkSession
+    links = checkpoint(article_links(dump.where(F.col("title").isNotNull())).select("title", "targets"))
+    titles = checkpoint(links.select("title").distinct())
+    edges = checkpoint(links.select("title", F.explode("targets").alias("target")).distinct())
+    known = titles.withColumnRenamed("title", "target")
+    edges.join(known, "target", "left_anti").select("title", "target").write.parquet(f"{out}/dead_links")
+    dead = spark.read.schema(edges.schema).parquet(f"{out}/dead_links")
+    live = edges.join(known, "target", "left_semi").select("title", "target")
+
+    sent = edges.groupBy("title").agg(F.count(F.lit(1)).alias("n_targets"))
+    lost = dead.groupBy("title").agg(F.count(F.lit(1)).alias("n_dead"))
+    received = edges.where("title <> target").groupBy(F.col("target").alias("title")).agg(F.count(F.lit(1)).alias("n_linked_from"))
+    counts = checkpoint(titles.join(sent, "title", "left").join(lost, "title", "left").join(received, "title", "left").fillna(0))
+    if start is None:
+        first = counts.orderBy(F.desc("n_linked_from"), F.asc("title")).limit(hubs)
+    else:
+        first = titles.where(F.col("title").isin(*start))
+    audit = checkpoint(counts.join(click_depths(live, first), "title", "left"))
+    audit.agg(
+        F.coalesce(F.sum("n_dead"), F.lit(0)).alias("dead_links"),
+        F.count_if(F.col("n_linked_from") == 0).alias("never_linked"),
+        F.count_if(F.col("depth").isNull()).alias("unreachable"),
+    ).write.json(f"{out}/report")
+    return audit
+
+
+def audit_article_links(spark: SparkSession, data_dir: str, start: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
+    return link_audit(read_table(spark, data_dir, "article_dump"), out or output_dir(spark, "audit_article_links"), start)

@@ -1,4 +1,4 @@
-"""What customers buy together, how long a cart waits for its purchase, and who buys what tomorrow."""
+"""What customers buy together, how long a cart waits for its purchase, who buys what tomorrow, and who comes back."""
 
 from __future__ import annotations
 
@@ -112,6 +112,35 @@ def next_day_purchases(spark: SparkSession, data_dir: str, day: str | dt.date =
     return top
 
 
+# ---------------------------------------------------------------- retention
+
+
+def retention_of(valid: DataFrame) -> DataFrame:
+    """Per day of first activity and days later: how many users of that day are active again.
+
+    A user is reduced to a set of days before the shuffle, so it is as small as
+    the calendar however much a user does.  Rows without a user are not counted.
+    """
+    users = valid.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("event_day").alias("cohort_day"), F.collect_set("event_day").alias("days"))
+    later = F.transform("days", lambda day: F.date_diff(day, F.col("cohort_day")))
+    active = users.select("cohort_day", F.explode(later).alias("days_later")).groupBy("cohort_day", "days_later").agg(F.count(F.lit(1)).alias("n_active"))
+    # everyone is active on the first day; the window holds one row per day of the calendar
+    size = F.max(F.when(F.col("days_later") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_size", size).withColumn("share", F.col("n_active") / F.col("cohort_size"))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return retention_of(valid_actions(spark, data_dir))
+
+
+USER_RETENTION_SQL = "WITH" + VALID_ACTIONS_SQL + """,
+d AS (SELECT DISTINCT user_id, event_day FROM valid),
+f AS (SELECT user_id, min(event_day) AS cohort_day FROM d GROUP BY user_id),
+s AS (SELECT cohort_day, count(*) AS cohort_size FROM f GROUP BY cohort_day)
+SELECT cohort_day, CAST(event_day - cohort_day AS INTEGER) AS days_later, count(*) AS n_active, cohort_size, count(*) / cohort_size AS share
+FROM d JOIN f USING (user_id) JOIN s USING (cohort_day) GROUP BY cohort_day, days_later, cohort_size"""
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT user_id, prod_id FROM product_orders WHERE quantity > 0),
 p AS (SELECT x.prod_id, y.prod_id AS other_prod_id, count(*) AS n_both FROM b x JOIN b y ON x.user_id = y.user_id AND x.prod_id <> y.prod_id GROUP BY ALL),

@@ -1,4 +1,4 @@
-"""Word, tag and user statistics over the post and log-line streams.
+"""Word, tag and user statistics over the post and log-line streams, and an archive of the posts.
 
 Windowed and whole-stream counts use per-batch partials; running word
 counts keep per-word state in the state store.  Sketches (Count-Min and
@@ -12,9 +12,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cartwheel.functions.text import hashtags, space_words
 from cartwheel.session import output_dir, use_utc
+from cartwheel.sources.tables import SCHEMAS
 from cartwheel.streaming.runner import (
     latest_snapshot,
     merge_writer,
@@ -118,6 +120,43 @@ def stream_trending_tags(
     )
 
 
+# ---------------------------------------------------------------- archive
+
+def archive_writer(out: str):
+    """Add to the archive ``out`` the posts of a batch that it does not hold yet.
+
+    Copies of a post share its day, so a batch is compared only with the days
+    that it touches, and no list of all ids is kept in memory or state.  Each
+    batch owns one folder per day.  A batch that was cut off is compared with
+    earlier batches alone and replaces its own folders.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["post_id"]).withColumn("day", F.to_date("posted_at"))
+        if batch_id:
+            days = [r["day"] for r in new.where(F.col("day").isNotNull()).select("day").distinct().collect()]
+            held = spark.read.schema(new.schema.add("batch_id", LongType())).parquet(out)
+            held = held.where((F.col("day").isin(*days) | F.col("day").isNull()) & (F.col("batch_id") < batch_id)).select("post_id")
+            new = new.join(held, "post_id", "left_anti")
+        rows = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(out)
+
+    return run
+
+
+def stream_unique_posts(spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Archive every post once, by day, however often and however late it is delivered; the archive's content.
+
+    Started again with the same ``out``, the job goes on with files that are new.
+    """
+    use_utc(spark)
+    out = out or output_dir(spark, "stream_unique_posts")
+    run_to_end(start(table_stream(spark, data_dir, "posts", max_files), archive_writer(f"{out}/archive"), f"{out}/checkpoint"))
+    columns = SCHEMAS["posts"]
+    return read_batches(spark, f"{out}/archive", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns), "day").select(*columns.names)
+
+
 # ---------------------------------------------------------------- sketches
 
 def count_min_shape(eps: float, delta: float) -> tuple[int, int]:
@@ -249,6 +288,8 @@ SELECT time_bucket(INTERVAL 1 MINUTE, posted_at) AS window_start, word, count(*)
 FROM (SELECT posted_at, unnest(string_split(text, ' ')) AS word FROM posts WHERE text IS NOT NULL)
 WHERE word <> '' GROUP BY ALL"""
 
+STREAM_UNIQUE_POSTS_SQL = "SELECT DISTINCT post_id, user_id, posted_at, text FROM posts"
+
 STREAM_RUNNING_WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts WHERE text IS NOT NULL)
 WHERE word <> '' GROUP BY word"""

@@ -50,6 +50,25 @@ def test_visits_end_after_more_than_the_gap(spark):
     assert traffic.visits_of(spark.createDataFrame(views, SCHEMAS["web_views"])).count() == 6
 
 
+def test_a_funnel_takes_its_steps_in_order(spark):
+    draw = np.random.default_rng(8)
+    # one visit per user; many views share their time
+    visits = {u: [("abcx"[draw.integers(4)], int(draw.integers(6))) for _ in range(draw.integers(1, 7))] for u in range(150)}
+    views = [(url, 200, 1, u, T0 + dt.timedelta(minutes=minute)) for u, visit in visits.items() for url, minute in visit for _ in range(2)]
+    in_order = lambda visit, path: any(
+        "".join(url for url, _ in chosen) == path and all(x[1] <= y[1] for x, y in zip(chosen, chosen[1:])) for chosen in permutations(visit, len(path))
+    )
+    n = [150] + [sum(in_order(visit, "cab"[:k]) for visit in visits.values()) for k in (1, 2, 3)]
+    frame = spark.createDataFrame(views, SCHEMAS["web_views"])
+    found = traffic.funnel_of(frame, ["c", "a", "b"]).orderBy("step").collect()
+    assert n[3] > 0 and [tuple(r) for r in found] == [(k, "cab"[k - 1], n[k], n[k] / 150, n[k] / n[k - 1]) for k in (1, 2, 3)]
+    # the second step is only reached within the same visit
+    apart = [("a", 200, 1, 1, T0), ("b", 200, 1, 1, T0 + dt.timedelta(minutes=31))]
+    assert [r["n_visits"] for r in traffic.funnel_of(spark.createDataFrame(apart, SCHEMAS["web_views"]), "ab").orderBy("step").collect()] == [1, 0]
+    empty = traffic.funnel_of(frame.limit(0), ["a", "b"]).orderBy("step").collect()
+    assert [tuple(r) for r in empty] == [(1, "a", 0, None, None), (2, "b", 0, None, None)]
+
+
 def test_the_forecast_uses_nothing_of_the_day_it_forecasts(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     top = shopping.next_day_purchases(spark, sf001, out=out).orderBy("rank").collect()

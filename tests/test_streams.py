@@ -164,3 +164,21 @@ def test_sketches_and_ingest_go_on_where_they_stopped(spark, tmp_path):
     for i in range(2):
         _add_file(spark, src, "user_actions", [(i, 7, 1, None, 3, "2014-12-01 05", t)])
         assert actions.stream_ingest_actions(spark, src, out=f"{tmp_path}/ingest").count() == i + 1
+
+
+def test_the_archive_holds_each_post_once_across_repeats_and_restarts(spark, tmp_path):
+    out, every = str(tmp_path / "out"), []
+    day = dt.timedelta(days=1)
+    first = [(i, i % 3, T0 + day * (i % 4), [None, "", " A b"][i % 3]) for i in range(12)]
+    more = [(i, 1, T0 + day * (i % 2), "same") for i in range(20, 26)] + first[3:7]
+    last = first[:5] + more[:2] + [(99, None, None, None)] * 2
+    for rows in (first + first[:3], more, last, [(99, None, None, None)]):
+        _add_file(spark, tmp_path, "posts", rows)
+        every += rows
+        found = posts.stream_unique_posts(spark, str(tmp_path), out, max_files=1).collect()
+        assert len(found) == len(set(every)) and {tuple(r) for r in found} == set(every)
+    # a batch that is written again replaces what it wrote, and nothing else
+    archive = posts.archive_writer(f"{out}/archive")
+    archive(spark.createDataFrame(more, SCHEMAS["posts"]), 1)
+    again = spark.read.parquet(f"{out}/archive")
+    assert again.count() == len(set(every)) and again.select("day").distinct().count() == 5

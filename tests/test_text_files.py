@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cartwheel.plans import graph, movies
-from cartwheel.sources.text_files import read_delimited, read_edge_list, read_labelled_vectors
+from cartwheel.sources.text_files import read_delimited, read_described_vectors, read_edge_list, read_labelled_vectors, read_numbered_lines
 
 
 def _file(folder: Path, *parts: str) -> str:
@@ -79,3 +79,30 @@ def test_rounds_do_not_shuffle_their_edges(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     edges_side = plan.split("SortMergeJoin")[1].split("FileScan")[0]
     assert "Exchange" not in edges_side and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("block", ["64b", "128m"])
+def test_lines_keep_their_numbers_however_files_are_cut(spark, tmp_path, block):
+    draw = np.random.default_rng(5)
+    lines = [f"{i} " + "x" * int(draw.integers(0, 40)) if i % 7 else "" for i in range(400)]
+    cuts = [0, 3, 3, 250, 260, 400]  # parts of very different size, one of them empty
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        (folder / f"part-{n + 8}.txt").write_text("".join(line + "\n" for line in lines[a:b]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        found = read_numbered_lines(spark, str(folder)).orderBy("line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in found] == list(enumerate(lines, 1))
+
+
+def test_vectors_meet_their_metadata_by_line(spark, tmp_path):
+    vectors = _file(tmp_path / "vectors", "0.10000000149011612 -2.5\n\n", "-\n\\N NaN\n1.0\n")
+    metadata = _file(tmp_path / "metadata", "7\t1\n5\t\n\t3\n7\t1\n", "9\t0\n")
+    found = [tuple(r) for r in read_described_vectors(spark, vectors, metadata).orderBy("line").collect()]
+    assert found[:3] == [(1, 7, 1, [float(np.float32(0.1)), -2.5]), (2, 5, None, []), (3, None, 3, None)]
+    assert found[3][:3] == (4, 7, 1) and found[3][3][0] is None and np.isnan(found[3][3][1]) and found[4] == (5, 9, 0, [1.0])
+    with pytest.raises(ValueError):
+        read_described_vectors(spark, vectors, _file(tmp_path / "short", "7\t1\n"))
