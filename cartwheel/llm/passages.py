@@ -31,32 +31,59 @@ def _texts(table: pa.Table) -> list[bytes]:
     return [t or b"" for t in table["text"].cast(pa.binary()).to_pylist()]
 
 
-def _hashes(texts: list[bytes], words: int) -> np.ndarray:
-    found = [Words(texts[a:b], NOT_SPACE).windows(words)[1] for a, b in slices(texts)]
-    return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
+def _hashes(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both hashes of every window."""
+    hashes, checks = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
+    for a, b in slices(texts):
+        found = Words(texts[a:b], NOT_SPACE)
+        start, h = found.windows(words)
+        hashes.append(h)
+        checks.append(found.checks(start, words))
+    return np.concatenate(hashes), np.concatenate(checks)
+
+
+def _in_turn(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal windows together, earlier ones first, and which of them repeat the one before."""
+    order = np.lexsort((checks, hashes))
+    h, c = hashes[order], checks[order]
+    return order, np.concatenate((np.zeros(min(len(h), 1), dtype=bool), (h[1:] == h[:-1]) & (c[1:] == c[:-1])))
+
+
+def pack(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as steps, all first bytes before all second ones: the high bytes are zeros, which a shuffle compresses."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _to_buckets(table: pa.Table, words: int, buckets: int) -> pa.Table:
-    """The distinct window hashes of one part of the corpus, cut by value into buckets."""
-    own = np.unique(_hashes(_texts(table), words))
-    width = 2**64 // buckets + 1
-    cuts = np.searchsorted(own, np.array([i * width for i in range(buckets)], dtype=np.uint64))
-    blobs = [part.tobytes() for part in np.split(own, cuts[1:])]
-    rows = [i for i, blob in enumerate(blobs) if blob]
-    part = table["part"][0].as_py()
-    return pa.table(
-        {"part": pa.array([part] * len(rows), pa.int32()), "bucket": pa.array(rows, pa.int32()), "hashes": pa.array([blobs[i] for i in rows], pa.binary())}
-    )
+    """The distinct windows of one part of the corpus, cut by hash into buckets; only buckets with windows get a row."""
+    hashes, checks = _hashes(_texts(table), words)
+    order, again = _in_turn(hashes, checks)
+    order = order[~again]
+    hashes, checks = hashes[order], checks[order]
+    bucket = hashes // np.uint64(min(2**64 // buckets + 1, 2**64 - 1))
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    rows = bucket[np.concatenate((np.zeros(min(len(bucket), 1), dtype=np.int64), cuts))].astype(np.int32)
+    cut = lambda values: np.split(values, cuts) if len(values) else []
+    return pa.table({
+        "part": pa.array([table["part"][0].as_py()] * len(rows), pa.int32()),
+        "bucket": pa.array(rows, pa.int32()),
+        "hashes": pa.array([pack(h) for h in cut(hashes)], pa.binary()),
+        "checks": pa.array([c.tobytes() for c in cut(checks)], pa.binary()),
+    })
 
 
 def _seen_before(table: pa.Table) -> pa.Table:
     """For each part in one bucket, the hashes that an earlier part holds as well."""
     table = table.sort_by("part")
-    parts = [np.frombuffer(h, dtype=np.uint64) for h in table["hashes"].to_pylist()]
-    hashes = np.concatenate(parts)
-    order = np.argsort(hashes, kind="stable")
-    later = np.zeros(len(hashes), dtype=bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    parts = [unpack(h) for h in table["hashes"].to_pylist()]
+    order, again = _in_turn(np.concatenate(parts), np.concatenate([np.frombuffer(c, dtype=np.uint32) for c in table["checks"].to_pylist()]))
+    later = np.empty(len(order), dtype=bool)
+    later[order] = again
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     blobs = [h[again].tobytes() for h, again in zip(parts, np.split(later, cuts))]
     keep = pa.array([bool(b) for b in blobs])
@@ -102,10 +129,12 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, part_bytes: int =
     repeat an id each give a row; other columns of ``docs`` are not used.
 
     The corpus is cut by id into parts of about ``part_bytes`` of text.  Each
-    part sends its distinct window hashes to buckets of hash values, so even a
+    part sends its distinct windows to buckets of hash values, so even a
     passage found in every document reaches its bucket once per part; the
     bucket answers which of them an earlier part holds.  The texts are
-    shuffled once and met by those answers.
+    shuffled once and met by those answers.  Windows of different parts are
+    equal if two hashes with 96 bits together agree; within a part, the first
+    64 bits tell its few million windows apart.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -113,7 +142,9 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, part_bytes: int =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(size / part_bytes))
     shares = [i / parts for i in range(1, parts)] or [0.5]
-    bounds = np.array(texts.agg(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] or [], dtype=np.int64)
+    # an id counts once for every 4 KB of its text, so that long documents in a row do not make a part too large
+    weighted = texts.select(F.explode(F.array_repeat("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) / 4096).cast("int") + 1)).alias("doc_id"))
+    bounds = np.array(weighted.agg(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] or [], dtype=np.int64)
 
     @F.pandas_udf("int")
     def part_of(ids: pd.Series) -> pd.Series:
@@ -124,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20, part_bytes: int =
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()), ("removed", _SPANS)])
     by_part = texts.withColumn("part", part_of("doc_id")).repartition(parts, "part")
     hashes = by_part.groupBy("part").applyInArrow(
-        lambda t: _to_buckets(t, words, parts), "part int, bucket int, hashes binary"
+        lambda t: _to_buckets(t, words, parts), "part int, bucket int, hashes binary, checks binary"
     )
     seen = hashes.groupBy("bucket").applyInArrow(_seen_before, "part int, hashes binary")
     return by_part.groupBy("part").cogroup(seen.groupBy("part")).applyInArrow(

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
+_CHECK_BASE = 0xC2B2AE3D27D4EB4F
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 #: Keeps the first k bytes of a little-endian 8-byte lane.
@@ -30,6 +30,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> _HALF)) * _MIX
 
 
+def _rolled(h: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` and running sums, from which the hash of any run of the words hashed in ``h`` follows."""
+    one = np.ones(1, dtype=np.uint64)
+    powers = np.cumprod(np.concatenate((one, np.full(len(h), base, dtype=np.uint64))), dtype=np.uint64)
+    inverse = np.cumprod(np.full(len(h), pow(base, -1, 2**64), dtype=np.uint64), dtype=np.uint64)
+    return powers, np.concatenate((one, np.cumsum(h * inverse, dtype=np.uint64) + one))
+
+
 def slices(texts: Sequence[bytes], max_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``max_bytes`` together; a longer text stands alone."""
     start = size = 0
@@ -62,7 +70,6 @@ class Words:
         return len(self.starts)
 
     def _roll(self, raw: np.ndarray) -> None:
-        n = len(self.starts)
         lanes = np.ndarray(len(raw) - 7, dtype="<u8", buffer=raw, strides=(1,))
         at, left = self.starts, self.ends - self.starts
         h = left.astype(np.uint64) * np.uint64(_BASE)
@@ -77,16 +84,19 @@ class Words:
                 h[rows] = _mixed(h[rows] ^ lane)
                 more = left > 8
                 rows, at, left = rows[more], at[more] + 8, left[more] - 8
-        one = np.ones(1, dtype=np.uint64)
-        self._powers = np.cumprod(np.concatenate((one, np.full(n, _BASE, dtype=np.uint64))), dtype=np.uint64)
-        inverse = np.cumprod(np.full(n, _INVERSE, dtype=np.uint64), dtype=np.uint64)
-        self._sums = np.concatenate((one, np.cumsum(h * inverse, dtype=np.uint64) + one))
+        self._hashes = h
+        self._powers, self._sums = _rolled(h, _BASE)
 
     def runs(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Hashes of the runs of ``length`` words that begin at the words ``start``."""
         end = start + length
         return _mixed((self._sums[end] - self._sums[start]) * self._powers[start])
 
+    def checks(self, start: np.ndarray, length: int) -> np.ndarray:
+        """Second hashes of the same runs, of 32 bits and with another base, to tell apart runs whose first ones agree."""
+        powers, sums = _rolled(_mixed(self._hashes), _CHECK_BASE)
+        return (_mixed((sums[start + length] - sums[start]) * powers[start]) >> _HALF).astype(np.uint32)
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every run of ``length`` words that lies within one text, in order."""
         text_end = np.repeat(self.first[1:], np.diff(self.first))
