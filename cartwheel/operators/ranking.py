@@ -43,6 +43,33 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
     )
 
 
+def with_numbers(df: DataFrame, column: str, numbers: DataFrame) -> DataFrame:
+    """Replace the ids in ``column`` by their numbers from ``dense_ids``; rows with other ids go."""
+    named = numbers.select(F.col("id").alias(column), F.col("number").alias("_number"))
+    return df.join(named, column).withColumn(column, F.col("_number")).select(*df.columns)
+
+
+def with_ids(df: DataFrame, column: str, numbers: DataFrame) -> DataFrame:
+    """Replace numbers made by ``dense_ids`` by the ids that they stand for."""
+    named = numbers.select(F.col("number").alias(column), F.col("id").alias("_id"))
+    return df.join(named, column).withColumn(column, F.col("_id")).select(*df.columns)
+
+
+def dense_ids(df: DataFrame, *columns: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Replace ids of any size by 32-bit numbers 0, 1, ... in the same order, as factor models need them.
+
+    Also returns, per column, the table of each ``id`` and its ``number``.  Rows
+    without an id go.
+    """
+    numbers = {}
+    for column in columns:
+        ids = row_index(df.select(F.col(column).alias("id")).where(F.col("id").isNotNull()).distinct(), [F.asc("id")], "number")
+        numbers[column] = checkpoint(ids.withColumn("number", (F.col("number") - 1).cast("int")))
+    for column in columns:
+        df = with_numbers(df, column, numbers[column])
+    return df, numbers
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1.
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import lower_words
+from cartwheel.operators.ranking import dense_ids, with_ids
 from cartwheel.plans.behavior import behavior_ratings_of, labelled_pairs, ranking_areas, valid_actions
 from cartwheel.plans.stats import filled, longest_length
 from cartwheel.session import checkpoint, use_utc
@@ -292,13 +293,12 @@ def behavior_als_recommend(spark: SparkSession, data_dir: str, report: dict | No
     report = {} if report is None else report
     use_utc(spark)
     ratings = behavior_ratings_of(valid_actions(spark, data_dir))
-    limits = ratings.agg(F.max("user_id"), F.max("item_id"), F.min("user_id"), F.min("item_id")).first()
-    if max(limits[0], limits[1]) > 2**31 - 1 or min(limits[2], limits[3]) < 0:
-        raise ValueError("ids outside the 32-bit range of ALS; index them densely first")
+    ratings, numbers = dense_ids(ratings, "user_id", "item_id")
     d = F.pmod(F.col("split_key"), F.lit(10))
     parts = checkpoint(ratings.withColumn("part", F.when(d < 6, "train").when(d < 8, "validation").otherwise("test")))
     model = _fit_behavior_grid(parts.where("part = 'train'"), parts.where("part = 'validation'"), report)
     report["test_rmse"] = model.transform(parts.where("part = 'test'")).agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))
     ).first()[0]
-    return best_unrated(model, parts.select("user_id", "item_id"))
+    best = best_unrated(model, parts.select("user_id", "item_id"))
+    return with_ids(with_ids(best, "user_id", numbers["user_id"]), "item_id", numbers["item_id"])

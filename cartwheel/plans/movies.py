@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.ranking import top_k
+from cartwheel.operators.ranking import dense_ids, top_k, with_ids, with_numbers
 from cartwheel.session import checkpoint, output_dir
 from cartwheel.sources.tables import read_table
 from cartwheel.sources.text_files import read_delimited
@@ -127,7 +127,8 @@ def _grid_frame(spark: SparkSession, rows) -> DataFrame:
 
 def als_grid_search(spark: SparkSession, data_dir: str, report: dict | None = None) -> DataFrame:
     """Validation RMSE of every grid point, the chosen one marked."""
-    parts = split_ratings(spark, data_dir)
+    parts, _ = dense_ids(split_ratings(spark, data_dir), "user_id", "movie_id")
+    parts = checkpoint(parts)
     rows, _ = fit_grid(parts.where("part = 'train'"), parts.where("part = 'validation'"))
     if report is not None:
         report["grid"] = rows
@@ -135,9 +136,11 @@ def als_grid_search(spark: SparkSession, data_dir: str, report: dict | None = No
 
 
 def _chosen(spark: SparkSession, data_dir: str, my_ratings: Sequence[tuple] = ()):
-    parts = split_by_time_digit(read_table(spark, data_dir, "movie_ratings"), my_ratings)
+    """The split ratings by numbers of users and movies, the grid, its best model, and the tables of these numbers."""
+    parts, numbers = dense_ids(split_by_time_digit(read_table(spark, data_dir, "movie_ratings"), my_ratings), "user_id", "movie_id")
+    parts = checkpoint(parts)
     rows, model = fit_grid(parts.where("part = 'train'"), parts.where("part = 'validation'"))
-    return parts, rows, model
+    return parts, rows, model, numbers
 
 
 def baseline_comparison(parts: DataFrame, model: ALSModel) -> DataFrame:
@@ -161,7 +164,7 @@ def baseline_comparison(parts: DataFrame, model: ALSModel) -> DataFrame:
 
 
 def rmse_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts, _, model = _chosen(spark, data_dir)
+    parts, _, model, _ = _chosen(spark, data_dir)
     return baseline_comparison(parts, model)
 
 
@@ -184,6 +187,13 @@ def recommend_for_user(model: ALSModel, ratings: DataFrame, movies: DataFrame, u
     return top_k(cands, n, [F.col("score").desc(), F.col("movie_id").asc()]).select("rank", "movie_id", "title", "score")
 
 
+def _recommended(model: ALSModel, parts: DataFrame, movies: DataFrame, numbers: dict[str, DataFrame], user_id: int | None, n: int = 50) -> DataFrame:
+    """``recommend_for_user`` by the user's own id and with the movies' own ids."""
+    user = numbers["user_id"].where(F.col("id") == F.lit(user_id)).first()
+    top = recommend_for_user(model, parts, with_numbers(movies, "movie_id", numbers["movie_id"]), user["number"] if user else -1, n)
+    return with_ids(top, "movie_id", numbers["movie_id"]).orderBy("rank")
+
+
 def quietest_user(ratings: DataFrame) -> int | None:
     """Of the users with training ratings, the one who rated the fewest different movies; the smallest id on a tie."""
     users = ratings.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"), F.bool_or(F.pmod(F.col("rated_at"), F.lit(10)) < 6).alias("trained"))
@@ -195,8 +205,8 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str, user_id: int | N
     ratings = read_table(spark, data_dir, "movie_ratings")
     if user_id is None:
         user_id = quietest_user(ratings)
-    _, _, model = _chosen(spark, data_dir)
-    return recommend_for_user(model, ratings, read_table(spark, data_dir, "movies"), user_id, n)
+    parts, _, model, numbers = _chosen(spark, data_dir)
+    return _recommended(model, parts, read_table(spark, data_dir, "movies"), numbers, user_id, n)
 
 
 def movie_recommender(
@@ -210,12 +220,9 @@ def movie_recommender(
     report["counts"] = rating_counts(spark, data_dir).first().asDict()
     if user_id is None:
         user_id = quietest_user(ratings)
-    parts = split_by_time_digit(ratings, my_ratings)
-    rows, model = fit_grid(parts.where("part = 'train'"), parts.where("part = 'validation'"))
-    report["grid"] = rows
+    parts, report["grid"], model, numbers = _chosen(spark, data_dir, my_ratings)
     report["baseline"] = baseline_comparison(parts, model).first().asDict()
-    seen = parts.select("user_id", "movie_id")
-    return recommend_for_user(model, seen, movies, user_id)
+    return _recommended(model, parts, movies, numbers, user_id)
 
 
 def random_split(r: DataFrame, share: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -239,15 +246,26 @@ def with_offsets(rows: DataFrame, train: DataFrame, damping: float = 5.0) -> Dat
     return both.withColumn("offset", F.lit(mean) + F.col("_movie") + F.col("_user")).drop("_movie", "_user")
 
 
+def _numbered_split(ratings: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """A random split by numbers of users and movies, and the tables of these numbers."""
+    _, numbers = dense_ids(ratings, "user_id", "movie_id")
+    train, test = (with_numbers(with_numbers(part, "user_id", numbers["user_id"]), "movie_id", numbers["movie_id"]) for part in random_split(ratings))
+    return checkpoint(train), test, numbers
+
+
+def _with_own_ids(rows: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    return with_ids(with_ids(rows, "user_id", numbers["user_id"]), "movie_id", numbers["movie_id"])
+
+
 def als_explicit(spark: SparkSession, data_dir: str, report: dict | None = None) -> DataFrame:
     """Rank-10 explicit ALS (20 rounds, regularization 1.0) on a seeded 80/20 split; test predictions.
 
     The factors explain what the offsets of user and movie leave of a rating.
     """
-    train, test = random_split(read_table(spark, data_dir, "movie_ratings"))
+    train, test, numbers = _numbered_split(read_table(spark, data_dir, "movie_ratings"))
     rest = checkpoint(with_offsets(train, train).withColumn("rating", F.col("rating") - F.col("offset")).drop("offset"))
     scored = _als(10, 1.0, 20).fit(rest).transform(with_offsets(test, train))
-    pred = scored.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating", (F.col("offset") + F.col("prediction")).alias("prediction"))
+    pred = _with_own_ids(scored.select("user_id", "movie_id", "rating", (F.col("offset") + F.col("prediction")).alias("prediction")), numbers)
     if report is not None:
         report["test_rmse"] = _rmse(pred)
         report["scored_share"] = pred.count() / max(test.count(), 1)
@@ -256,13 +274,14 @@ def als_explicit(spark: SparkSession, data_dir: str, report: dict | None = None)
 
 def als_implicit(spark: SparkSession, data_dir: str, report: dict | None = None) -> DataFrame:
     """Implicit-preference ALS on rating - 2.5; test labels 1 when the rating is above 2.5."""
-    train, test = random_split(read_table(spark, data_dir, "movie_ratings"))
+    train, test, numbers = _numbered_split(read_table(spark, data_dir, "movie_ratings"))
     model = _als(10, 1.0, 20, implicit=True).fit(train.withColumn("rating", F.col("rating") - 2.5))
     pred = model.transform(test).select(
-        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
+        "user_id", "movie_id",
         F.when(F.col("rating") > 2.5, 1.0).otherwise(0.0).alias("label"),
         F.least(F.greatest(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(1.0)).alias("prediction"),
     )
+    pred = _with_own_ids(pred, numbers)
     if report is not None:
         report["rmse"] = _rmse(pred, "label")
     return pred

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cartwheel.operators.ranking import dense_ids, with_ids
 from cartwheel.plans import actions, models, movies, stats
 from tables import write_tables
 
@@ -28,6 +29,18 @@ def test_explicit_factors_beat_the_mean(spark, sf0001):
     assert report["test_rmse"] < 0.95 * math.sqrt(sum((r["rating"] - mean) ** 2 for r in predicted) / len(predicted))
 
 
+def test_factor_models_take_ids_of_any_size(spark, tmp_path):
+    big = 2**40
+    rows = [(u * big - 5, m * big, float(1 + (u + m) % 4), 17 * u + m) for u in range(12) for m in range(8)]
+    folder = write_tables(spark, str(tmp_path), movie_ratings=rows, movies=[(m * big, f"film {m}", "") for m in range(9)])
+    numbered, numbers = dense_ids(spark.read.parquet(f"{folder}/movie_ratings.parquet"), "user_id", "movie_id")
+    assert sorted(map(tuple, numbered.collect())) == sorted((u, m, *rows[u * 8 + m][2:]) for u in range(12) for m in range(8))
+    assert sorted(map(tuple, with_ids(with_ids(numbered, "user_id", numbers["user_id"]), "movie_id", numbers["movie_id"]).collect())) == sorted(rows)
+    given = {r[:3] for r in rows}
+    predicted = movies.als_explicit(spark, folder).collect()
+    assert predicted and {(r["user_id"], r["movie_id"], r["rating"]) for r in predicted} <= given
+
+
 def test_naive_bayes_counts_real_words(spark):
     draw = np.random.default_rng(5)
     vocabulary = {"aa": [f"w{i}" for i in range(30)], "bb": [f"w{i}" for i in range(20, 60)], "cc": ["w1", "W25", "w59"]}
