@@ -40,10 +40,9 @@ def skewed_user_counts(spark: SparkSession, data_dir: str, salts: int = 16) -> D
 def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = 0.1) -> DataFrame:
     """A HyperLogLog++ estimate of distinct users next to the exact number."""
     ua = read_table(spark, data_dir, "user_actions")
-    return ua.agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("estimate"),
-        F.count_distinct("user_id").cast("bigint").alias("exact"),
-    )
+    # apart, since in one aggregate every distinct user would carry a sketch through the shuffle
+    estimate = ua.agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("estimate"))
+    return estimate.crossJoin(ua.agg(F.count_distinct("user_id").cast("bigint").alias("exact")))
 
 
 def last_action_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,11 +169,12 @@ def _count(code: int) -> Column:
     return F.count_if(F.col("behavior_type") == code).cast("bigint")
 
 
-def pair_counts(valid: DataFrame, before=None) -> DataFrame:
+def pair_counts(valid: DataFrame, before=None, *more: Column) -> DataFrame:
     """Views, favourites, carts and buys per (user, item), dropping pairs with one view and nothing else.
 
     The pair's category is the one of its latest row (by event hour, then
-    arrival, then the larger category).
+    arrival, then the larger category).  Rows without an action code count
+    only in the aggregates ``more``.
     """
     if before is not None:
         valid = valid.where(F.col("event_day") < F.lit(_day(before)))
@@ -182,7 +183,8 @@ def pair_counts(valid: DataFrame, before=None) -> DataFrame:
         _count(FAVOURITE).alias("n_fav"),
         _count(CART).alias("n_cart"),
         _count(BUY).alias("n_buy"),
-        F.max_by("item_category", F.struct("event_hour", "received_at", "item_category")).alias("item_category"),
+        F.max_by("item_category", F.when(F.col("behavior_type").isNotNull(), F.struct("event_hour", "received_at", "item_category"))).alias("item_category"),
+        *more,
     )
     return counts.where(~((F.col("n_view") <= 1) & (F.col("n_fav") + F.col("n_cart") + F.col("n_buy") == 0)))
 
@@ -218,7 +220,7 @@ def interest_scores(spark: SparkSession, data_dir: str, out: str | None = None)
     scored = scored_pairs(pair_counts(valid_actions(spark, data_dir)))
     ranked = row_index(scored, score_order(), "rank").withColumn("score", F.col("score_tenths") / 10.0)
     ranked = ranked.select("user_id", "item_id", "score_tenths", "score", "rank")
-    ranked.orderBy("rank").write.mode("overwrite").csv(out)
+    ranked.write.mode("overwrite").csv(out)  # the rows are in the order of their rank already
     return ranked
 
 
@@ -323,12 +325,17 @@ def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training data
 
 def labelled_pairs(valid: DataFrame, target_day="2014-12-17") -> DataFrame:
-    """History counts before the target day, labelled 1 when the pair was bought on it."""
-    feats = pair_counts(valid, target_day)
-    bought = purchases_on(valid, target_day).select("user_id", "item_id").distinct().withColumn("_b", F.lit(1))
-    return feats.join(bought, ["user_id", "item_id"], "left").select(
-        "user_id", "item_id", "n_view", "n_fav", "n_cart", "n_buy", "item_category",
-        F.coalesce(F.col("_b"), F.lit(0)).cast("int").alias("label"),
+    """History counts before the target day, labelled 1 when the pair was bought on it.
+
+    One pass over the log: purchases of the target day take part without their
+    action code, so that they make the label and nothing else.
+    """
+    day = F.lit(_day(target_day))
+    past = F.col("event_day") < day
+    rows = valid.where(past | ((F.col("event_day") == day) & (F.col("behavior_type") == BUY)))
+    label = F.max(F.when(F.col("behavior_type").isNull(), 1).otherwise(0)).alias("label")
+    return pair_counts(rows.withColumn("behavior_type", F.when(past, F.col("behavior_type"))), None, label).select(
+        "user_id", "item_id", "n_view", "n_fav", "n_cart", "n_buy", "item_category", "label"
     )
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import subprocess
+import tempfile
+import threading
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -45,22 +50,37 @@ def log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def pipe_through(lines: DataFrame, command: Sequence[str], column: str = "line", check: bool = False) -> DataFrame:
     """Run ``command`` once per partition with the partition's lines on stdin; rows are its output lines.
 
-    Exit status 1 (grep's "no match") is accepted unless ``check`` is set.
+    Lines are fed while output is read, so neither is held in memory.  Exit status 1 (grep's "no match") is accepted unless ``check`` is set.
     """
     cmd = list(command)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        text = "".join(
-            "".join(f"{v}\n" for v in b[column].fillna("").astype(str)) for b in batches
-        )
-        proc = subprocess.run(cmd, input=text.encode("utf-8"), capture_output=True)
-        if proc.returncode not in (0, 1) or (check and proc.returncode != 0):
-            raise RuntimeError(f"{cmd!r} exited with {proc.returncode}: {proc.stderr[:500]!r}")
-        out = proc.stdout.decode("utf-8", errors="replace")
-        rows = out.split("\n")
-        if rows and rows[-1] == "":
-            rows.pop()
-        yield pd.DataFrame({"line": rows}, dtype=object)
+        failed: list[Exception] = []
+
+        def feed(stdin: IO[bytes]) -> None:
+            try:
+                with stdin:
+                    for b in batches:
+                        stdin.write("".join(f"{v}\n" for v in b[column].fillna("").astype(str)).encode("utf-8"))
+            except BrokenPipeError:
+                for _ in batches:  # the command has read as much as it wants
+                    pass
+            except Exception as error:
+                failed.append(error)
+
+        with tempfile.TemporaryFile() as errors, subprocess.Popen(cmd, stdin=subprocess.PIPE, stdout=subprocess.PIPE, stderr=errors) as proc:
+            feeder = threading.Thread(target=feed, args=(proc.stdin,), daemon=True)
+            feeder.start()
+            lines = io.TextIOWrapper(proc.stdout, encoding="utf-8", errors="replace", newline="\n")
+            while rows := [line.removesuffix("\n") for line in islice(lines, 10_000)]:
+                yield pd.DataFrame({"line": rows}, dtype=object)
+            feeder.join()
+            status = proc.wait()
+            errors.seek(0)
+            if failed:
+                raise failed[0]
+            if status not in (0, 1) or (check and status != 0):
+                raise RuntimeError(f"{cmd!r} exited with {status}: {errors.read(500)!r}")
 
     return lines.select(column).mapInPandas(run, "line string")
 

@@ -93,3 +93,9 @@ def test_rows_pair_up_by_position_across_partitionings(spark):
     assert zip_rows(left.limit(0), right.limit(0)).count() == 0
     with pytest.raises(ValueError, match="100 and 99"):
         zip_rows(left, right.where("b < 199"))
+
+
+def test_commands_read_and_write_more_than_a_pipe_holds(spark):
+    lines = spark.range(0, 60000, 1, 2).selectExpr("repeat(cast(id AS string), 9) AS line")
+    assert pipe_through(lines, ["cat"]).exceptAll(lines).count() == 0 and pipe_through(lines, ["cat"]).count() == 60000
+    assert pipe_through(lines, ["head", "-n", "3"]).count() == 6  # stops reading early in both slices
