@@ -272,14 +272,32 @@ def als_explicit(spark: SparkSession, data_dir: str, report: dict | None = None)
     return pred
 
 
+def fit_and_score_implicit(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Add ``prediction``, the preference by an implicit factor model, to the test rows whose user and movie occur in ``train``.
+
+    A rating above 0 says that the user likes the movie.  Users who like nothing
+    and movies that nobody likes have factors of zero in this model.  Spark puts
+    no penalty on these, so that it may find no solution for them; they stay out
+    of the fit, and their rows get 0.
+    """
+    known, liked = test, train.where("rating > 0")
+    fitted = train
+    for column in ("user_id", "movie_id"):
+        known = known.join(train.select(column).distinct(), column, "left_semi")
+        fitted = fitted.join(liked.select(column).distinct(), column, "left_semi")
+    if liked.isEmpty():
+        return known.withColumn("prediction", F.lit(0.0))
+    scored = _als(10, 1.0, 20, implicit=True).setColdStartStrategy("nan").fit(fitted).transform(known)
+    return scored.withColumn("prediction", F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)))
+
+
 def als_implicit(spark: SparkSession, data_dir: str, report: dict | None = None) -> DataFrame:
     """Implicit-preference ALS on rating - 2.5; test labels 1 when the rating is above 2.5."""
     train, test, numbers = _numbered_split(read_table(spark, data_dir, "movie_ratings"))
-    model = _als(10, 1.0, 20, implicit=True).fit(train.withColumn("rating", F.col("rating") - 2.5))
-    pred = model.transform(test).select(
+    pred = fit_and_score_implicit(train.withColumn("rating", F.col("rating") - 2.5), test).select(
         "user_id", "movie_id",
         F.when(F.col("rating") > 2.5, 1.0).otherwise(0.0).alias("label"),
-        F.least(F.greatest(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(1.0)).alias("prediction"),
+        F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("prediction"),
     )
     pred = _with_own_ids(pred, numbers)
     if report is not None:

@@ -41,6 +41,17 @@ def test_factor_models_take_ids_of_any_size(spark, tmp_path):
     assert predicted and {(r["user_id"], r["movie_id"], r["rating"]) for r in predicted} <= given
 
 
+def test_implicit_factors_with_users_and_movies_that_nobody_likes(spark):
+    train = [(u, m, -1.5 if u == 11 or m == 9 else 1.5) for u in range(12) for m in range(10)]
+    test = [(0, 0, 1.5), (0, 9, -1.5), (11, 0, -1.5), (12, 0, 1.5), (0, 10, 1.5)]
+    schema = "user_id int, movie_id int, rating double"
+    ratings, asked = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
+    scores = {(r["user_id"], r["movie_id"]): r["prediction"] for r in movies.fit_and_score_implicit(ratings, asked).collect()}
+    assert scores.pop((0, 0)) > 0.3 and scores == {(0, 9): 0.0, (11, 0): 0.0}
+    unliked = movies.fit_and_score_implicit(ratings.where("rating < 0"), asked).collect()
+    assert {(r["user_id"], r["movie_id"], r["prediction"]) for r in unliked} == {(0, 0, 0.0), (0, 9, 0.0), (11, 0, 0.0)}
+
+
 def test_naive_bayes_counts_real_words(spark):
     draw = np.random.default_rng(5)
     vocabulary = {"aa": [f"w{i}" for i in range(30)], "bb": [f"w{i}" for i in range(20, 60)], "cc": ["w1", "W25", "w59"]}
