@@ -104,6 +104,17 @@ def test_article_pagerank_forms_on_a_chain(spark):
     assert steps == pytest.approx({"1": 1 / 3, "2": 1 / 3, "3": 1 / 3})
 
 
+def test_ranks_do_not_pass_through_the_driver(spark):
+    edges = _edges(spark, [(1, 2), (2, 3)])
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        settled = {r.id: r.rank for r in graph.pagerank_of(edges, tolerance=0.001).collect()}
+        simple = graph.pagerank_simple_of(edges, 2).count()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert simple == 1 and settled == pytest.approx({1: 0.15, 2: 0.2775, 3: 0.385875})
+
+
 def test_components_triangles_and_closure(spark):
     e = _edges(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (4, 5), (5, 5)])
     comps = {r.id: r.component for r in graph.components_of(e).collect()}
