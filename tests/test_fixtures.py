@@ -125,6 +125,22 @@ def test_components_triangles_and_closure(spark):
     assert len(closure) == 11 and {(1, 1), (2, 2), (3, 3), (5, 5), (4, 5)} <= closure
 
 
+def test_closure_unfolds_components(spark):
+    ring = [(i, (i + 1) % 9) for i in range(9)]
+    links = [*ring, (5, 2), (4, 20), (20, 21), (21, 20), (12, 2), (12, 71), (71, 72), (72, 72), (72, 72)]
+    after = {v: {b for a, b in links if a == v} for v in {v for link in links for v in link}}
+    reached = {}
+    for v in after:
+        reached[v], ahead = set(), set(after[v])
+        while ahead:
+            reached[v] |= ahead
+            ahead = {b for a in ahead for b in after[a]} - reached[v]
+    components = {r.id: r.component for r in graph.strong_components_of(_edges(spark, links)).collect()}
+    assert components == {v: min([v, *(w for w in reached[v] if v in reached[w])]) for v in after}
+    pairs = [(r.src, r.dst) for r in graph.closure_of(_edges(spark, links), block=4).collect()]
+    assert sorted(pairs) == sorted((v, w) for v in after for w in reached[v])
+
+
 def test_link_extraction_tolerates_bad_xml():
     from cartwheel.functions.xml import link_targets
 
