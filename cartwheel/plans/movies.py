@@ -7,7 +7,9 @@ exchanges factor blocks between rounds; only scalar metrics reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ GRID_RANKS = (8, 12)
 GRID_REGS = (0.1, 10.0)
 GRID_ITERS = (10, 20)
 
+#: Models of a grid that are fitted at the same time; the short tasks of one leave most of a cluster idle.
+FITS_AT_ONCE = 4
+
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "movie_ratings")
@@ -105,18 +110,19 @@ def fit_grid(train: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRI
     Returns (rows, best_model): rows are (rank, reg, iters, rmse) in grid
     order; the lowest RMSE wins, the earlier point on a tie.
     """
-    rows, best, best_rmse = [], None, None
     train = train.persist()
-    for rank in ranks:
-        for reg in regs:
-            for it in iters:
-                model = _als(rank, reg, it).setItemCol(item_col).fit(train)
-                rmse = _rmse(model.transform(validation))
-                rows.append((rank, float(reg), it, rmse))
-                if rmse is not None and (best_rmse is None or rmse < best_rmse):
-                    best, best_rmse = model, rmse
+
+    def fitted(point: tuple[int, float, int]) -> tuple[ALSModel, float | None]:
+        model = _als(*point).setItemCol(item_col).fit(train)
+        return model, _rmse(model.transform(validation))
+
+    grid = [(rank, float(reg), it) for rank in ranks for reg in regs for it in iters]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        found = list(pool.map(inheritable_thread_target(train.sparkSession)(fitted), grid))
     train.unpersist()
-    return rows, best
+    rows = [(*point, rmse) for point, (_, rmse) in zip(grid, found)]
+    best = min((f for f in found if f[1] is not None), key=lambda f: f[1], default=(None, None))
+    return rows, best[0]
 
 
 def _grid_frame(spark: SparkSession, rows) -> DataFrame:

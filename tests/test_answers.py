@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import dense_ids, with_ids
 from cartwheel.plans import actions, models, movies, stats
@@ -41,6 +43,30 @@ def test_factor_models_take_ids_of_any_size(spark, tmp_path):
     assert predicted and {(r["user_id"], r["movie_id"], r["rating"]) for r in predicted} <= given
 
 
+def test_models_of_a_grid_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    class Guess:
+        def __init__(self, rank, reg, iters):
+            self.guess = abs(rank - 2) + reg
+
+        def setItemCol(self, _name):
+            return self
+
+        def fit(self, _train):
+            together.wait()
+            return self
+
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.col("rating") + self.guess)
+
+    monkeypatch.setattr(movies, "_als", Guess)
+    ratings = spark.createDataFrame([(1, 1, 3.0)], "user_id int, movie_id int, rating double")
+    rows, best = movies.fit_grid(ratings, ratings, ranks=(1, 3), regs=(2, 1), iters=(5,))
+    assert rows == [(1, 2.0, 5, 3.0), (1, 1.0, 5, 2.0), (3, 2.0, 5, 3.0), (3, 1.0, 5, 2.0)]
+    assert best.guess == 2.0
+
+
 def test_implicit_factors_with_users_and_movies_that_nobody_likes(spark):
     train = [(u, m, -1.5 if u == 11 or m == 9 else 1.5) for u in range(12) for m in range(10)]
     test = [(0, 0, 1.5), (0, 9, -1.5), (11, 0, -1.5), (12, 0, 1.5), (0, 10, 1.5)]
