@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.text import lower_words
 from cartwheel.operators.ranking import dense_ids, with_ids
 from cartwheel.plans.behavior import behavior_ratings_of, labelled_pairs, ranking_areas, valid_actions
+from cartwheel.plans.movies import FITS_AT_ONCE
 from cartwheel.plans.stats import filled, longest_length
 from cartwheel.session import checkpoint, use_utc
 from cartwheel.sources.tables import read_table
@@ -164,7 +165,7 @@ def cross_validate_text_model(spark: SparkSession, data_dir: str, seed: int = 42
     tf, lr = pipe.getStages()[1], pipe.getStages()[2]
     grid = ParamGridBuilder().addGrid(tf.numFeatures, [10, 100, 1000]).addGrid(lr.regParam, [0.1, 0.01]).build()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
-                        numFolds=2, foldCol="fold", seed=seed)
+                        numFolds=2, foldCol="fold", seed=seed, parallelism=FITS_AT_ONCE)
     model = cv.fit(train)
     best = max(range(len(grid)), key=lambda i: model.avgMetrics[i])
     rows = [(int(p[tf.numFeatures]), float(p[lr.regParam]), float(model.avgMetrics[i]), i == best)
