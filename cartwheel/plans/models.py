@@ -20,21 +20,25 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import lower_words
-from cartwheel.operators.ranking import dense_ids, with_ids
+from cartwheel.functions.vectors import best_unseen
+from cartwheel.operators.ranking import dense_ids, row_index, with_ids
 from cartwheel.plans.behavior import behavior_ratings_of, labelled_pairs, ranking_areas, valid_actions
-from cartwheel.plans.movies import FITS_AT_ONCE
+from cartwheel.plans.movies import FITS_AT_ONCE, fit_grid
 from cartwheel.plans.stats import filled, longest_length
-from cartwheel.session import checkpoint, use_utc
+from cartwheel.session import checkpoint, ship_package, use_utc
 from cartwheel.sources.tables import read_table
 
 PAIR_FEATURES = ["n_view", "n_fav", "n_cart", "n_buy"]
+# one task scores this many users on one block of items; many items make longer blocks, so no user is sent to more than MOST_BLOCKS
+USERS_TOGETHER = 8192
+ITEMS_TOGETHER = 8192
+MOST_BLOCKS = 256
 
 
 def hash_split(keys: list[str], share: float, seed: int) -> Column:
@@ -242,50 +246,49 @@ def purchase_boosted_trees(spark: SparkSession, data_dir: str, target_day="2014-
 
 # ---------------------------------------------------------------- behaviour recommendations
 
-def _fit_behavior_grid(train: DataFrame, validation: DataFrame, report: dict):
-    best, best_rmse, rows = None, None, []
-    for rank in (8, 12):
-        for reg in (0.1, 10.0):
-            for iters in (10, 20):
-                model = ALS(rank=rank, regParam=reg, maxIter=iters, userCol="user_id", itemCol="item_id",
-                            ratingCol="rating", coldStartStrategy="drop", seed=7).fit(train)
-                rmse = model.transform(validation).agg(
-                    F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))
-                ).first()[0]
-                rows.append((rank, reg, iters, rmse))
-                if rmse is not None and (best_rmse is None or rmse < best_rmse):
-                    best, best_rmse = model, rmse
-    report["validation_rmse"] = rows
-    return best
-
-
 def best_unrated(model, rated: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
-    """Per user, the highest-scored item the user has not rated, exactly.
+    """Per user, the highest-scored item the user has not rated, exactly; the largest item id on a tie.
 
-    A user who rated c scorable items needs at most c + 1 top items to find
-    one unrated.  Users are grouped into tiers by the power of two above
-    c + 1 and each tier asks the model for that many items, so the
-    candidates stay within twice the rating count instead of users x items.
+    No score exceeds the length of the user's factors times that of the
+    item's.  Items lie in blocks by falling length: every user is scored on the
+    first block, and on a later one only if its longest item could still beat
+    the user's best score so far.  Tasks take one block of items and one part of
+    the users each, whatever the number of either.
     """
-    items = model.itemFactors.select(F.col("id").alias(item_col))
-    per_user = rated.join(items, item_col, "left_semi").groupBy(user_col).agg(F.count(F.lit(1)).alias("_c"))
-    users = model.userFactors.select(F.col("id").alias(user_col)).join(per_user, user_col, "left").fillna(0, ["_c"])
-    users = checkpoint(users.withColumn("_tier", F.ceil(F.log2(F.col("_c") + 1)).cast("int")))
-    tiers = [r["_tier"] for r in users.select("_tier").distinct().collect()]
-    found = None
-    for t in sorted(tiers):
-        n = 2 ** t
-        recs = model.recommendForUserSubset(users.where(F.col("_tier") == t).select(user_col), n)
-        flat = recs.select(user_col, F.explode("recommendations").alias("r")).select(
-            user_col, F.col(f"r.{item_col}").alias(item_col), F.col("r.rating").cast("double").alias("score")
+    ship_package(rated.sparkSession)
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    users = checkpoint(model.userFactors.select(F.col("id").alias("user"), "features", length.alias("length")))
+    items = row_index(
+        model.itemFactors.select(F.col("id").alias("item"), "features", length.alias("length")),
+        [F.desc("length"), F.asc("item")], "place",
+    )
+    size = max(ITEMS_TOGETHER, math.ceil(model.itemFactors.count() / MOST_BLOCKS))
+    items = checkpoint(items.withColumn("block", F.floor((F.col("place") - 1) / size).cast("int")))
+    seen = checkpoint(
+        rated.select(F.col(user_col).alias("user"), F.col(item_col).alias("item")).join(items.select("item", "block"), "item")
+        .groupBy("user", "block").agg(F.collect_list("item").alias("seen"))
+    )
+
+    def best_of_blocks(asked: DataFrame) -> DataFrame:
+        asked = asked.select("user", "features", "block", F.floor(F.col("user") / USERS_TOGETHER).alias("part"))
+        facing = items.join(asked.select("block", "part").distinct(), "block").select(
+            F.col("block").alias("of_block"), F.col("part").alias("for_part"), "item", "features"
         )
-        found = flat if found is None else found.unionByName(flat)
-    if found is None:
-        return rated.sparkSession.createDataFrame([], f"{user_col} long, {item_col} long, score double")
-    unrated = found.join(rated.select(user_col, item_col), [user_col, item_col], "left_anti")
-    best = unrated.groupBy(user_col).agg(F.max(F.struct("score", F.col(item_col).cast("long").alias("_i"))).alias("_b"))
+        asked = asked.join(seen, ["user", "block"], "left")
+        return asked.groupBy("block", "part").cogroup(facing.groupBy("of_block", "for_part")).applyInPandas(
+            best_unseen, "user int, item int, score float"
+        )
+
+    first = checkpoint(best_of_blocks(users.withColumn("block", F.lit(0))))
+    later = items.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
+    # the margin covers the rounding of lengths and scores
+    could_win = F.col("score").isNull() | (F.col("length") * F.col("longest") * (1 + 1e-6) >= F.col("score"))
+    open_blocks = users.join(first.select("user", "score"), "user", "left").join(F.broadcast(later), could_win)
+    found = first.unionByName(best_of_blocks(open_blocks))
+    best = found.groupBy("user").agg(F.max(F.struct("score", "item")).alias("best"))
     return best.select(
-        F.col(user_col).cast("long").alias(user_col), F.col("_b._i").alias(item_col), F.col("_b.score").alias("score")
+        F.col("user").cast("long").alias(user_col), F.col("best.item").cast("long").alias(item_col),
+        F.col("best.score").cast("double").alias("score"),
     )
 
 
@@ -297,9 +300,14 @@ def behavior_als_recommend(spark: SparkSession, data_dir: str, report: dict | No
     ratings, numbers = dense_ids(ratings, "user_id", "item_id")
     d = F.pmod(F.col("split_key"), F.lit(10))
     parts = checkpoint(ratings.withColumn("part", F.when(d < 6, "train").when(d < 8, "validation").otherwise("test")))
-    model = _fit_behavior_grid(parts.where("part = 'train'"), parts.where("part = 'validation'"), report)
+    report["validation_rmse"], model = fit_grid(
+        parts.where("part = 'train'"), parts.where("part = 'validation'"), ranks=(8, 12), regs=(0.1, 10.0), iters=(10, 20),
+        item_col="item_id",
+    )
     report["test_rmse"] = model.transform(parts.where("part = 'test'")).agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))
     ).first()[0]
-    best = best_unrated(model, parts.select("user_id", "item_id"))
+    best = model.transform(best_unrated(model, parts.select("user_id", "item_id"))).select(
+        "user_id", "item_id", F.col("prediction").cast("double").alias("score")
+    )
     return with_ids(with_ids(best, "user_id", numbers["user_id"]), "item_id", numbers["item_id"])

@@ -6,6 +6,7 @@ exchanges factor blocks between rounds; only scalar metrics reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -95,6 +96,7 @@ def _als(rank: int, reg: float, iters: int, implicit: bool = False, seed: int =
     return ALS(
         rank=rank, regParam=reg, maxIter=iters, implicitPrefs=implicit, userCol="user_id", itemCol="movie_id",
         ratingCol="rating", coldStartStrategy="drop", seed=seed, nonnegative=False,
+        checkpointInterval=2,  # the factors that every round exchanges stay on disk until the next checkpoint
     )
 
 
@@ -117,12 +119,15 @@ def fit_grid(train: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRI
         return model, _rmse(model.transform(validation))
 
     grid = [(rank, float(reg), it) for rank in ranks for reg in regs for it in iters]
+    rows, best, lowest = [], None, math.inf
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        found = list(pool.map(inheritable_thread_target(train.sparkSession)(fitted), grid))
+        # models that lose are let go at once, so that Spark can drop their factors
+        for point, (model, rmse) in zip(grid, pool.map(inheritable_thread_target(train.sparkSession)(fitted), grid)):
+            rows.append((*point, rmse))
+            if rmse is not None and rmse < lowest:
+                best, lowest = model, rmse
     train.unpersist()
-    rows = [(*point, rmse) for point, (_, rmse) in zip(grid, found)]
-    best = min((f for f in found if f[1] is not None), key=lambda f: f[1], default=(None, None))
-    return rows, best[0]
+    return rows, best
 
 
 def _grid_frame(spark: SparkSession, rows) -> DataFrame:

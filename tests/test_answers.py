@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import threading
 from collections import Counter
+from types import SimpleNamespace
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -67,6 +69,34 @@ def test_models_of_a_grid_are_fitted_side_by_side(spark, monkeypatch):
     assert best.guess == 2.0
 
 
+def test_best_unrated_item_is_exact_without_scoring_most_items(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(3)
+    users = draw.normal(1, 0.4, (40, 4)).astype(np.float32)
+    items = (draw.normal(1, 0.4, (600, 4)) * draw.uniform(0.01, 1, (600, 1)) ** 2).astype(np.float32)
+    items[500] = items[7] = 2  # equal scores: the larger id wins
+    scores = (users.astype(float) @ items.T.astype(float)).astype(np.float32)
+    rated = [(u, i) for u in range(40) for i in np.argsort(-scores[u])[:u % 4].tolist()]
+    rated += [(0, i) for i in range(600) if i != 11] + [(1, i) for i in range(600)]  # user 0 left one item, user 1 none
+    for u, i in rated:
+        scores[u, i] = -np.inf
+    expected = {u: max((s, i) for i, s in enumerate(row)) for u, row in enumerate(scores.tolist()) if u != 1}
+
+    search = models.best_unseen
+
+    def counted(some, facing):
+        (tmp_path / uuid4().hex).write_text(str(len(some) * len(facing)))
+        return search(some, facing)
+
+    monkeypatch.setattr(models, "best_unseen", counted)
+    monkeypatch.setattr(models, "ITEMS_TOGETHER", 20)
+    monkeypatch.setattr(models, "USERS_TOGETHER", 15)
+    factors = lambda rows: spark.createDataFrame(list(enumerate(rows.tolist())), "id int, features array<float>")
+    model = SimpleNamespace(userFactors=factors(users), itemFactors=factors(items))
+    found = models.best_unrated(model, spark.createDataFrame(rated, "user_id int, item_id int")).collect()
+    assert {r["user_id"]: (r["score"], r["item_id"]) for r in found} == expected and len(found) == 39
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) < 0.4 * scores.size
+
+
 def test_implicit_factors_with_users_and_movies_that_nobody_likes(spark):
     train = [(u, m, -1.5 if u == 11 or m == 9 else 1.5) for u in range(12) for m in range(10)]
     test = [(0, 0, 1.5), (0, 9, -1.5), (11, 0, -1.5), (12, 0, 1.5), (0, 10, 1.5)]
